@@ -61,6 +61,18 @@ def interval_start(c) -> Column:
     )
 
 
+def interval_minutes(c) -> Column:
+    """Minutes since 1970-01-01 of the reading's wall-clock start; an exact, zone-free sort key."""
+    c = _col(c)
+    start = interval_start(c)
+    day = reading_day(c)
+    return F.when(
+        start.isNotNull(),
+        F.datediff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * 1440
+        + F.hour(start) * 60 + F.minute(start),
+    )
+
+
 def hour_start(c) -> Column:
     """Start of the clock hour of a reading: its day plus the hour from characters 12-13."""
     c = _col(c)
