@@ -24,14 +24,15 @@ def explode_readings(reports: DataFrame) -> DataFrame:
     Reports or days without readings give no row. The two generators run inside each task, so
     a large report is streamed rather than collected.
     """
-    days = reports.select(
-        "lea_customer_cdscode", "lea_data", "schoolsitedata", F.explode("intervalblockday").alias("day"))
-    rows = days.select("lea_customer_cdscode", "lea_data", "schoolsitedata",
-                       F.explode("day.intervalreadings").alias("r"))
-    return rows.select(
+    parents = reports.select(
         "lea_customer_cdscode",
         *[F.col(f"lea_data.{c}").alias(c) for c in REPORT_COLUMNS[1:5]],
         *[F.col(f"schoolsitedata.{c}").alias(c) for c in REPORT_COLUMNS[5:]],
+        F.explode("intervalblockday").alias("day"),
+    )
+    rows = parents.select(*REPORT_COLUMNS, F.explode("day.intervalreadings").alias("r"))
+    return rows.select(
+        *REPORT_COLUMNS,
         F.col("r.intervalreading_energyusage").alias("intervalreading_energyusage"),
         F.col("r.intervalreading_starttime").alias("start_epoch"),
     )
@@ -76,12 +77,12 @@ def meter_report_daily_totals(tables) -> DataFrame:
 
 def report_readings_as_raw(reports: DataFrame) -> DataFrame:
     """Flattened report readings in the tabular reading shape (site code, address, time text, kWh)."""
-    rows = explode_readings(blank_leaves_to_null(reports))
+    rows = explode_readings(reports)
     energy = F.round(F.trim(F.col("intervalreading_energyusage")).try_cast("decimal(38,6)"), 3).try_cast(
         "decimal(18,3)")
     return rows.select(
-        F.col("schoolsite_cdscode").alias("cdscode"),
-        F.col("schoolsite_streetaddress").alias("streetaddress"),
+        _blank_to_null(F.col("schoolsite_cdscode")).alias("cdscode"),
+        _blank_to_null(F.col("schoolsite_streetaddress")).alias("streetaddress"),
         epoch_to_reading_text("start_epoch").alias("intervalreading_starttime"),
         energy.alias("intervalreadingenergydelivered"),
     )
