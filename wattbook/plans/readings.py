@@ -158,7 +158,13 @@ def hourly_load_profile(tables) -> DataFrame:
 
 def high_usage_hours(tables, threshold=HIGH_USAGE_KWH) -> DataFrame:
     """Meter hours whose total electricity exceeds ``threshold`` kWh."""
-    s = _site_readings(tables).withColumn("hour_start", hour_start(_T)).where(F.col("hour_start").isNotNull())
+    return high_usage_hours_from(_staged_with_time(tables), threshold)
+
+
+def high_usage_hours_from(staged_with_time: DataFrame, threshold=HIGH_USAGE_KWH) -> DataFrame:
+    """:func:`high_usage_hours` over staged readings that still carry their time text."""
+    s = staged_with_time.withColumn("code", numeric_code("cdscode")).where(F.col("code").isNotNull())
+    s = s.withColumn("hour_start", hour_start(_T)).where(F.col("hour_start").isNotNull())
     hourly = s.groupBy(F.col("code").alias("cdscode"), "streetaddress", "hour_start").agg(
         F.sum(_E).cast("decimal(28,3)").alias("kwh"))
     return hourly.where(F.col("kwh") > F.lit(threshold))
