@@ -27,22 +27,26 @@ def _daily_energy(tables) -> DataFrame:
 
 
 def baseline_site_rows(tables) -> DataFrame:
-    """Approved plan site rows (repeats kept) with numeric code, reported kWh and baseline window."""
+    """Approved plan site rows (repeats kept) with numeric code, reported kWh, plan and baseline year id."""
     sites = phase(tables["site_information"], "general")
     summaries = phase(tables["site_summaries"], "general").select("ssid", "submissionid")
     plans = approved_plans_strict(tables["submissions"]).select("submissionid")
-    years = tables["selection_types"].select(
-        F.col("selectionid").alias("energybillfiscalyear"), "selectiondescription").distinct()
-    first, last = fiscal_bounds("selectiondescription")
-    windows = lookup(years.select(
-        "energybillfiscalyear", first.alias("window_start"), F.last_day(last).alias("window_end")))
-    rows = sites.join(summaries, "ssid").join(plans, "submissionid").select(
+    return sites.join(summaries, "ssid").join(plans, "submissionid").select(
         numeric_code("schoolsitecdscode").alias("cdscode"),
         fallback("kwhpurchasefromutility", "totalannualelectricusekwh").alias("pre_peps"),
         "submissionid",
         "energybillfiscalyear",
     )
-    return rows.join(windows, "energybillfiscalyear", "left")
+
+
+def fiscal_windows(tables) -> DataFrame:
+    """First and last day of each fiscal-year id's July-to-June window (fixed-size lookup)."""
+    years = tables["selection_types"].select(
+        F.col("selectionid").alias("energybillfiscalyear"), "selectiondescription").distinct()
+    first, last = fiscal_bounds("selectiondescription")
+    return lookup(years.select(
+        "energybillfiscalyear", first.alias("window_start"), F.last_day(last).alias("window_end")
+    ).where(F.col("window_start").isNotNull()))
 
 
 def baseline_usage(tables) -> DataFrame:
@@ -54,13 +58,15 @@ def baseline_usage(tables) -> DataFrame:
     each other's totals. Sites without readings keep one row with a NULL total.
     """
     rows = baseline_site_rows(tables)
+    windowed = rows.join(fiscal_windows(tables), "energybillfiscalyear")
     daily = _daily_energy(tables)
-    matched = rows.join(
+    matched = windowed.join(
         daily,
-        (rows.cdscode == daily.code) & daily.day.between(rows.window_start, rows.window_end),
+        (windowed.cdscode == daily.code) & daily.day.between(windowed.window_start, windowed.window_end),
     )
-    totals = matched.groupBy(rows.cdscode.alias("t_code"), rows.pre_peps.alias("t_peps"), rows.submissionid).agg(
-        F.sum("energy").cast("decimal(38,3)").alias("pre_imd")).drop("submissionid")
+    totals = matched.groupBy(
+        F.col("cdscode").alias("t_code"), F.col("pre_peps").alias("t_peps"), F.col("submissionid").alias("t_sub")
+    ).agg(F.sum("energy").cast("decimal(38,3)").alias("pre_imd")).drop("t_sub")
     out = rows.join(totals, (rows.cdscode == totals.t_code) & (rows.pre_peps == totals.t_peps), "left")
     return out.select("cdscode", "pre_peps", "submissionid", "pre_imd")
 
