@@ -12,6 +12,7 @@ import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 ROUNDS = 512
 SALT_LENGTH = 8
@@ -52,5 +53,5 @@ def with_fresh_salts(df: DataFrame) -> DataFrame:
     The draw runs per Arrow batch inside the executors. Recomputing it gives new salts, so
     callers must store the result before reusing it.
     """
-    schema = df.schema.add("salt", "string")
+    schema = StructType(list(df.schema.fields) + [StructField("salt", StringType(), True)])
     return df.mapInArrow(_draw_salts, schema)
