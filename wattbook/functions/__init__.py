@@ -10,7 +10,7 @@ from wattbook.functions.columns import (
     fallback,
     fiscal_bounds,
     hour_start,
-    interval_minutes,
+    interval_key,
     interval_start,
     numeric_code,
     reading_day,
@@ -30,7 +30,7 @@ __all__ = [
     "fallback",
     "fiscal_bounds",
     "hour_start",
-    "interval_minutes",
+    "interval_key",
     "interval_start",
     "numeric_code",
     "reading_day",

@@ -48,38 +48,37 @@ def reading_hour(c) -> Column:
     return F.when(hour <= 23, hour)
 
 
+# Reading time text laid out as MM?dd?yyyy?HH?mm (any separator characters).
+_MINUTE_LAYOUT = r"(?s)^[0-9]{2}.[0-9]{2}.[0-9]{4}.[0-9]{2}.[0-9]{2}"
+_HOUR_LAYOUT = r"(?s)^[0-9]{2}.[0-9]{2}.[0-9]{4}.[0-9]{2}"
+
+
+def _iso_text(c: Column, minute: Column) -> Column:
+    return F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2),
+                    F.lit(" "), F.substring(c, 12, 2), F.lit(":"), minute, F.lit(":00"))
+
+
 def interval_start(c) -> Column:
-    """Wall-clock start (TIMESTAMP_NTZ) of a reading: its day plus hour (12-13) and minute (15-16)."""
+    """Wall-clock start (TIMESTAMP_NTZ) of a reading: its day plus hour (12-13) and minute (15-16).
+
+    One layout check and one validating cast: impossible dates, hours or minutes give NULL.
+    """
     c = _col(c)
-    day = reading_day(c)
-    hour = reading_hour(c)
-    mtext = F.substring(c, 15, 2)
-    minute = F.when(mtext.rlike(r"^[0-9]{2}$"), mtext.try_cast("int"))
-    minute = F.when(minute <= 59, minute)
-    return F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0)
-    )
+    return F.when(c.rlike(_MINUTE_LAYOUT), _iso_text(c, F.substring(c, 15, 2)).try_cast("timestamp_ntz"))
 
 
-def interval_minutes(c) -> Column:
-    """Minutes since 1970-01-01 of the reading's wall-clock start; an exact, zone-free sort key."""
+def interval_key(c) -> Column:
+    """``yyyyMMddHHmm`` of a readable interval start as a number: an exact, zone-free sort key."""
     c = _col(c)
-    start = interval_start(c)
-    day = reading_day(c)
-    return F.when(
-        start.isNotNull(),
-        F.datediff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * 1440
-        + F.hour(start) * 60 + F.minute(start),
-    )
+    digits = F.concat(F.substring(c, 7, 4), F.substring(c, 1, 2), F.substring(c, 4, 2),
+                      F.substring(c, 12, 2), F.substring(c, 15, 2))
+    return F.when(interval_start(c).isNotNull(), digits.cast("bigint"))
 
 
 def hour_start(c) -> Column:
     """Start of the clock hour of a reading: its day plus the hour from characters 12-13."""
     c = _col(c)
-    day = reading_day(c)
-    return F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), reading_hour(c), F.lit(0), F.lit(0)
-    )
+    return F.when(c.rlike(_HOUR_LAYOUT), _iso_text(c, F.lit("00")).try_cast("timestamp_ntz"))
 
 
 def completion_day(c) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions import (
     hour_start,
-    interval_minutes,
+    interval_key,
     interval_start,
     numeric_code,
     reading_day,
@@ -137,11 +137,11 @@ def _site_readings(tables) -> DataFrame:
 def peak_interval_by_site_month(tables) -> DataFrame:
     """Largest interval reading per site and month and the earliest start at which it occurred.
 
-    A single aggregation: the maximum of (energy, negated start minute, start) picks the
+    A single aggregation: the maximum of (energy, negated start key, start) picks the
     largest value and, among equal values, the earliest readable start.
     """
     s = _site_readings(tables).where(F.col("starttimemonthly").isNotNull() & F.col(_E).isNotNull())
-    peak = F.max(F.struct(F.col(_E).alias("e"), (-interval_minutes(_T)).alias("k"), interval_start(_T).alias("s")))
+    peak = F.max(F.struct(F.col(_E).alias("e"), (-interval_key(_T)).alias("k"), interval_start(_T).alias("s")))
     out = s.groupBy(F.col("code").alias("cdscode"), F.col("starttimemonthly").alias("month")).agg(peak.alias("p"))
     return out.select("cdscode", "month", F.col("p.e").alias("peak_energy"), F.col("p.s").alias("peak_start"))
 
