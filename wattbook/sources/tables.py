@@ -77,3 +77,10 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str] | None =
     for name in names or []:
         tables[name]
     return tables
+
+
+def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered under the given names (session temporary views)."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
