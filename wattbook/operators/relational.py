@@ -15,16 +15,21 @@ def phase(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col("phase") == name)
 
 
+def is_approved_plan() -> Column:
+    """General submission with status 5 or 10 whose ``aaasubmissionid`` is NULL or exactly ''."""
+    return (
+        (F.col("phase") == "general")
+        & F.col("statusid").isin(*APPROVED_STATUSES)
+        & (F.col("aaasubmissionid").isNull() | (F.col("aaasubmissionid") == ""))
+    )
+
+
 def approved_plans(submissions: DataFrame) -> DataFrame:
     """General submissions with status 5 or 10 whose ``aaasubmissionid`` is NULL or exactly ''.
 
     Used by the money and site marts. An amendment id of ``''`` still counts as approved here.
     """
-    s = phase(submissions, "general")
-    return s.where(
-        F.col("statusid").isin(*APPROVED_STATUSES)
-        & (F.col("aaasubmissionid").isNull() | (F.col("aaasubmissionid") == ""))
-    )
+    return submissions.where(is_approved_plan())
 
 
 def approved_plans_strict(submissions: DataFrame) -> DataFrame:
@@ -55,8 +60,3 @@ def lookup(df: DataFrame) -> DataFrame:
     else is left to the optimizer's size estimate and adaptive execution.
     """
     return F.broadcast(df)
-
-
-def sum_or_null(c: Column) -> Column:
-    """Sum that is NULL when no row has a value (Spark's default, named for readability)."""
-    return F.sum(c)

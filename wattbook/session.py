@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -42,17 +39,3 @@ def shared_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
-
-
-def fresh_subdir(spark: SparkSession, prefix: str) -> str:
-    """A new, unique folder name under the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
