@@ -249,6 +249,23 @@ def sampled_reading_audit(tables, fraction: float = SAMPLE_FRACTION, seed: int =
         "cdscode", "streetaddress", "starttimedaily", "starttimemonthly", _E)
 
 
+def meter_address_variants(tables) -> DataFrame:
+    """Street addresses of one site that differ only in letter case or spacing.
+
+    Such variants split one meter's readings across keys. Per site code and normalised
+    address (lower case, runs of white space as one space, edges trimmed): the number of
+    distinct spellings, two of them (the smallest and largest), and the raw reading rows.
+    Spellings are counted with partial aggregation; no group's values are collected.
+    """
+    norm = F.trim(F.regexp_replace(F.lower("streetaddress"), r"\s+", " "))
+    spellings = tables["meter_readings"].groupBy("cdscode", norm.alias("address"), "streetaddress").agg(
+        F.count(F.lit(1)).alias("n"))
+    out = spellings.groupBy("cdscode", "address").agg(
+        F.count(F.lit(1)).alias("variants"), F.min("streetaddress").alias("first_variant"),
+        F.max("streetaddress").alias("last_variant"), F.sum("n").alias("readings"))
+    return out.where(F.col("variants") >= 2)
+
+
 # Reference SQL (DuckDB) for the reading reports whose result is exactly defined.
 
 MONTHLY_SITE_USAGE_SQL = f"""
@@ -354,3 +371,11 @@ SELECT code AS cdscode, count(e) AS readings,
        quantile_cont(CAST(e AS DOUBLE), 0.5) AS p50, quantile_cont(CAST(e AS DOUBLE), 0.95) AS p95
 FROM ({_SITE_SQL}) WHERE e IS NOT NULL GROUP BY code
 """
+
+METER_ADDRESS_VARIANTS_SQL = r"""
+SELECT cdscode, address, count(*) AS variants, min(streetaddress) AS first_variant,
+       max(streetaddress) AS last_variant, sum(n) AS readings
+FROM (SELECT cdscode, trim(regexp_replace(lower(streetaddress), '\s+', ' ', 'g')) AS address, streetaddress,
+             count(*) AS n FROM meter_readings GROUP BY ALL)
+GROUP BY cdscode, address HAVING count(*) >= 2
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions import numeric_code
 from wattbook.operators.meters import daily_code_energy
-from wattbook.operators.relational import phase
+from wattbook.operators.relational import lookup, phase
 from wattbook.plans.energy import (
     BASELINE_USAGE_SQL,
     COMPLETION_DAY_SQL,
@@ -202,3 +202,53 @@ SELECT count(*) AS points,
   CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM p
 """
+
+
+def measure_category_savings(tables) -> DataFrame:
+    """Metered saving around completion per technology category of the site's plan measures.
+
+    Completed sites with both a before and an after total are matched, by numeric site code,
+    to the categories of their plan sites' efficiency measures (a site with unmapped measures
+    counts under 'Unmapped'; a site in two categories counts in both). Per category:
+    completions, distinct sites, summed kWh before and after, the saving and its share.
+    """
+    done = completion_window_savings(tables).where(F.col("pre_kwh").isNotNull() & F.col("post_kwh").isNotNull())
+    sites = phase(tables["site_information"], "general").select(
+        "siid", numeric_code("schoolsitecdscode").alias("cdscode")).where(F.col("cdscode").isNotNull()).distinct()
+    names = lookup(tables["selection_types"].select(
+        F.col("selectionid").alias("energyefficiencymeasure"), "selectiondescription").distinct())
+    cats = lookup(tables["technology_summary"].select(
+        "selectiondescription", F.col("visualization_measure_category").alias("category")).distinct())
+    measured = tables["efficiency_measures"].select("siid", "energyefficiencymeasure").distinct().join(
+        names, "energyefficiencymeasure").join(cats, "selectiondescription", "left")
+    site_cats = measured.join(sites, "siid").select(
+        "cdscode", F.coalesce("category", F.lit("Unmapped")).alias("category")).distinct()
+    rows = done.join(site_cats, "cdscode")
+    out = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("completions"),
+        F.count_distinct("cdscode").alias("sites"),
+        F.sum("pre_kwh").cast("decimal(38,3)").alias("pre_kwh"),
+        F.sum("post_kwh").cast("decimal(38,3)").alias("post_kwh"),
+        F.sum("saving").cast("decimal(38,3)").alias("saving"))
+    return out.withColumn(
+        "saving_pct", F.when(F.col("pre_kwh") != 0, F.col("saving").cast("double") / F.col("pre_kwh").cast("double")))
+
+
+MEASURE_CATEGORY_SAVINGS_SQL = f"""
+WITH done AS (SELECT * FROM ({COMPLETION_WINDOW_SAVINGS_SQL}) WHERE pre_kwh IS NOT NULL AND post_kwh IS NOT NULL),
+sites AS (SELECT DISTINCT siid, TRY_CAST(trim(schoolsitecdscode) AS BIGINT) AS cdscode FROM site_information
+          WHERE phase = 'general' AND TRY_CAST(trim(schoolsitecdscode) AS BIGINT) IS NOT NULL),
+m AS (SELECT DISTINCT e.siid, n.selectiondescription AS d
+      FROM (SELECT DISTINCT siid, energyefficiencymeasure FROM efficiency_measures) e
+      JOIN (SELECT DISTINCT selectionid, selectiondescription FROM selection_types) n
+        ON n.selectionid = e.energyefficiencymeasure),
+sc AS (SELECT DISTINCT s.cdscode, coalesce(c.visualization_measure_category, 'Unmapped') AS category
+       FROM m JOIN sites s ON s.siid = m.siid
+       LEFT JOIN (SELECT DISTINCT selectiondescription, visualization_measure_category FROM technology_summary) c
+         ON c.selectiondescription = m.d)
+SELECT sc.category, count(*) AS completions, count(DISTINCT done.cdscode) AS sites,
+  CAST(sum(pre_kwh) AS DECIMAL(38, 3)) AS pre_kwh, CAST(sum(post_kwh) AS DECIMAL(38, 3)) AS post_kwh,
+  CAST(sum(saving) AS DECIMAL(38, 3)) AS saving,
+  CASE WHEN sum(pre_kwh) <> 0 THEN CAST(sum(saving) AS DOUBLE) / CAST(sum(pre_kwh) AS DOUBLE) END AS saving_pct
+FROM done JOIN sc ON sc.cdscode = done.cdscode GROUP BY sc.category
+"""
