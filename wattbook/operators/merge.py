@@ -45,10 +45,12 @@ class StagedReadings:
         """The table in the staged readings shape."""
         return self.rows().select(*STAGED_COLUMNS)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list:
+    def merge(self, batch: DataFrame, batch_id: int, files_per_month: int = 8) -> list:
         """Add the readings of ``batch`` that no other batch holds; returns the months touched.
 
-        Idempotent per ``batch_id``: running the same batch again gives the same table.
+        Idempotent per ``batch_id``: running the same batch again gives the same table. New rows
+        are clustered by month into at most ``files_per_month`` hash buckets before writing, so
+        a batch adds a bounded number of files per month however many tasks produced them.
         """
         fresh = with_calendar(distinct_readings(batch)).select(
             *READING_COLUMNS, "starttimedaily", "starttimemonthly")
@@ -63,7 +65,9 @@ class StagedReadings:
             *READING_COLUMNS, "starttimemonthly")
         cond = [fresh[c].eqNullSafe(existing[c]) for c in READING_COLUMNS + ["starttimemonthly"]]
         new = fresh.join(existing, cond, "left_anti").withColumn("batch", F.lit(batch_id).cast("bigint"))
+        bucket = F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(files_per_month))
         (new.select(*[f.name for f in StructType.fromDDL(TABLE_DDL).fields])
+         .repartition("starttimemonthly", bucket)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "starttimemonthly").parquet(self.root))
         return months

@@ -44,7 +44,8 @@ def _months_filter(months: list) -> F.Column:
 
 
 def _rewrite_months(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    """Replace the month partitions present in ``df`` (aggregates: one file per month)."""
+    df.repartition("starttimemonthly").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "starttimemonthly").parquet(path)
 
 
