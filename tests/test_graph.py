@@ -45,3 +45,44 @@ def test_components_match_union_find(spark):
         groups.setdefault(find(("s", s)), set()).add(s)
     expected = {s: min(g) for g in groups.values() for s in g}
     assert got == expected
+
+
+def test_agency_site_components_match_union_find(spark, data_root):
+    from wattbook.plans.lineage import agency_site_components
+    from wattbook.sources.tables import load_tables
+
+    tables = load_tables(spark, f"{data_root}/odd")
+    got = {r.cdscode: (r.component, r.component_sites, r.component_agencies)
+           for r in agency_site_components(tables).collect()}
+    si = {(r.ssid, r.schoolsitecdscode) for r in tables["site_information"].where("phase = 'general'").collect()}
+    ss = {(r.ssid, r.leacdscode) for r in tables["site_summaries"].where("phase = 'general'").collect()}
+    by_ssid = {}
+    for ssid, lea in ss:
+        by_ssid.setdefault(ssid, set()).add(lea)
+    edges = set()
+    for ssid, code in si:
+        try:
+            n = int(code.strip(" ")) if code is not None else None
+        except ValueError:
+            n = None
+        for lea in by_ssid.get(ssid, ()):
+            if n is not None and lea is not None:
+                edges.add((n, lea))
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for s, a in edges:
+        parent[find(("s", s))] = find(("a", a))
+    members = {}
+    for s, a in edges:
+        members.setdefault(find(("s", s)), set()).update({("s", s), ("a", a)})
+    expected = {}
+    for m in members.values():
+        sites = [x[1] for x in m if x[0] == "s"]
+        for s in sites:
+            expected[s] = (min(sites), len(sites), sum(1 for x in m if x[0] == "a"))
+    assert got == expected
