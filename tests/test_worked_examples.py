@@ -83,3 +83,72 @@ def test_baseline_joins_totals_on_code_and_kwh_only(spark):
     # plans 1 and 5 share the site code and kWh, so each sees both totals; plan 2 fails ('' is not NULL).
     assert got == [(101, 1, Decimal("12.000")), (101, 1, Decimal("16.000")),
                    (101, 5, Decimal("12.000")), (101, 5, Decimal("16.000"))]
+
+
+def test_duplicate_year_lookup_row_counts_annual_rows_twice(spark):
+    rows = funding_rows()
+    rows["selection_types"] = rows["selection_types"] + [dict(selectionid=2, selectiondescription="2014-15")]
+    assert funding.funding_summary(tables_of(spark, **rows)).collect()[0].amount_spent == "3301"
+
+
+def test_latest_year_without_lookup_row_loses_the_group(spark):
+    rows = funding_rows()
+    rows["selection_types"] = rows["selection_types"][:1]
+    assert funding.funding_summary(tables_of(spark, **rows)).collect()[0].amount_spent == "1311"
+
+
+def _follow_up_tables(spark, repeat_site=False, readings=()):
+    si = [dict(siid=80, phase="fsa", ssid=80, schoolsitecdscode="0101", kwhpurchasefromutility=4200)]
+    if repeat_site:
+        si = si * 2
+    return tables_of(
+        spark,
+        submissions=[dict(submissionid=900, phase="fsa", reportingid=70, statusid=5)],
+        site_summaries=[dict(ssid=80, phase="fsa", submissionid=900)],
+        site_information=si,
+        reporting=[dict(reportingid=70, phase="fsa", submissionid=1, completiondate="09/01/15 0:00")],
+        meter_readings=[dict(cdscode="101", streetaddress="A", intervalreading_starttime=t,
+                             intervalreadingenergydelivered=e) for t, e in readings],
+    )
+
+
+def test_follow_up_window_spans_366_days_inclusive(spark):
+    readings = [("08/31/2015 23:45", 32), ("09/01/2015 00:00", 64), ("08/31/2016 23:45", 128),
+                ("09/01/2016 00:00", 256)]
+    got = [tuple(r) for r in energy.follow_up_usage(_follow_up_tables(spark, readings=readings)).collect()]
+    assert got == [("0101", Decimal("4200.000"), Decimal("4200.000"), Decimal("192.000"), 1)]
+
+
+def test_repeated_final_site_rows_keep_one_output_row(spark):
+    readings = [("09/01/2015 00:00", 64)]
+    got = energy.follow_up_usage(_follow_up_tables(spark, repeat_site=True, readings=readings)).collect()
+    assert [(r.post_imd, r.finalreporting_submissionid) for r in got] == [(Decimal("64.000"), 1)]
+
+
+def test_measure_details_categories_and_solar(spark):
+    subs = [dict(submissionid=i, phase="general", statusid=s, aaasubmissionid=a)
+            for i, s, a in [(1, 5, None), (2, 10, ""), (3, 5, "1")]]
+    ss = [dict(ssid=i * 10, phase="general", submissionid=i, leacdscode="L1") for i in (1, 2, 3)]
+    si = [dict(siid=s, phase="general", ssid=ss_, schoolsitecdscode=c)
+          for s, ss_, c in [(100, 10, "0101"), (101, 10, "0102"), (200, 20, "0201"), (300, 30, "0301")]]
+    em = [dict(emid=i, siid=s, energyefficiencymeasure=m, measurecost=c)
+          for i, (s, m, c) in enumerate([(100, 11, 100), (100, 11, 50), (100, 13, 20), (200, 14, 9), (300, 12, 5)])]
+    sel = [dict(selectionid=i, selectiondescription=d) for i, d in [(11, "Chiller"), (12, "LED"), (13, "Sensor"),
+                                                                    (14, "Unmapped")]]
+    ts = [dict(selectiondescription=d, visualization_measure_category=c) for d, c in
+          [("Chiller", "HVAC"), ("Chiller", "HVAC"), ("LED", "Lighting"), ("Sensor", "Lighting"),
+           ("Sensor", "HVAC & Lighting Controls")]]
+    pv = [dict(pvid=i, phase="general", siid=s, measurecost=c) for i, (s, c) in enumerate([(100, 1000), (100, None),
+                                                                                           (101, 400)])]
+    sd = [dict(cds_code=c, kind="School", name=c, county_code="01", county_name="North")
+          for c in ["0101", "0102", "0201", "0301"]] + [dict(cds_code="L1", kind="LEA", name="L", county_code="01",
+                                                             county_name="North")]
+    t = tables_of(spark, submissions=subs, site_summaries=ss, site_information=si, efficiency_measures=em,
+                  selection_types=sel, technology_summary=ts, solar_measures=pv, school_directory=sd)
+    got = {r.siid: r for r in measures.measure_details(t).collect()}
+    assert set(got) == {100, 200}  # 101 is solar-only, 300's plan fails approval
+    r = got[100]
+    assert (r.hvac_measure, r.hvac_measurecost, r.lighting_measure, r.hvac_lighting_control_measure) == (
+        2, Decimal("150.00"), 1, 1)
+    assert (r.photovoltaic_measure, r.photovoltaic_measurecost) == (2, Decimal("1000.00"))
+    assert got[200].hvac_measure is None and got[200].photovoltaic_measure is None
