@@ -133,7 +133,8 @@ def late_reading_stream(stream: DataFrame, staged_root: str, report_root: str, c
         spark.createDataFrame([(batch_id, top)], schema).write.mode("overwrite").parquet(
             f"{marks_root}/batch={batch_id}")
         if earlier is not None:
-            watermark = F.lit(earlier) - F.expr(f"INTERVAL {delay_hours} HOURS")
+            seen_until = F.lit(earlier.isoformat(sep=" ")).cast("timestamp_ntz")
+            watermark = seen_until - F.expr(f"INTERVAL {delay_hours} HOURS")
             late = events.where(F.col("event_start") < watermark).select(
                 "cdscode", "streetaddress", "intervalreading_starttime", "intervalreadingenergydelivered",
                 "event_start", watermark.alias("watermark"), F.lit(batch_id).cast("bigint").alias("batch"))
