@@ -16,8 +16,15 @@ MAX_ROUNDS = 64
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise one round: a reliable checkpoint in the shared folder when the session names
+    one; otherwise the round is cached (rounds are few, so the lineage stays short)."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        shared_dir(spark)
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
 
 
 def find_roots(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
