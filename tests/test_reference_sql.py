@@ -72,6 +72,7 @@ CASES = [
     ("meter_report_daily_totals", reports.meter_report_daily_totals, reports.METER_REPORT_DAILY_TOTALS_SQL),
     ("xml_readings_to_stage", reports.xml_readings_to_stage, reports.XML_READINGS_TO_STAGE_SQL),
     ("submission_lineage_roots", lineage.submission_lineage_roots, lineage.SUBMISSION_LINEAGE_ROOTS_SQL),
+    ("pre_post_savings", energy.pre_post_savings, energy.PRE_POST_SAVINGS_SQL),
     ("measure_category_savings", savings.measure_category_savings, savings.MEASURE_CATEGORY_SAVINGS_SQL),
     ("meter_address_variants", readings.meter_address_variants, readings.METER_ADDRESS_VARIANTS_SQL),
 ]

@@ -131,6 +131,22 @@ def pre_post_usage(tables) -> DataFrame:
     return out.select("cdscode", "pre_peps", "pre_imd", "post_peps", "post_imd").distinct()
 
 
+def pre_post_savings(tables) -> DataFrame:
+    """Metered and reported savings of each pre/post row that has both metered totals.
+
+    ``metered_saving = pre_imd - post_imd`` and its share of ``pre_imd``;
+    ``reported_saving = pre_peps - post_peps`` (NULL when either is missing).
+    """
+    rows = pre_post_usage(tables).where(F.col("pre_imd").isNotNull() & F.col("post_imd").isNotNull())
+    saving = (F.col("pre_imd") - F.col("post_imd")).cast("decimal(38,3)")
+    return rows.select(
+        "cdscode", "pre_peps", "post_peps", "pre_imd", "post_imd", saving.alias("metered_saving"),
+        F.when(F.col("pre_imd") != 0, saving.cast("double") / F.col("pre_imd").cast("double")).alias(
+            "metered_saving_pct"),
+        (F.col("pre_peps") - F.col("post_peps")).cast("decimal(19,3)").alias("reported_saving"),
+    )
+
+
 # Shared SQL pieces: reading day of 'MM/dd/yyyy...' text, numeric site code, and staged readings.
 READING_DAY_SQL = (
     "CASE WHEN regexp_full_match(substr({c}, 7, 4) || '-' || substr({c}, 1, 2) || '-' || substr({c}, 4, 2), "
@@ -236,3 +252,10 @@ SELECT DISTINCT b.cdscode, b.pre_peps, b.pre_imd, f.kwhpurchasefromutility AS po
 FROM b LEFT JOIN f ON TRY_CAST(trim(f.schoolsitecdscode) AS BIGINT) = b.cdscode
   AND f.finalreporting_submissionid = b.submissionid
 """
+
+PRE_POST_SAVINGS_SQL = f"""
+SELECT cdscode, pre_peps, post_peps, pre_imd, post_imd, CAST(pre_imd - post_imd AS DECIMAL(38, 3)) AS metered_saving,
+  CASE WHEN pre_imd <> 0 THEN CAST(pre_imd - post_imd AS DOUBLE) / CAST(pre_imd AS DOUBLE) END AS metered_saving_pct,
+  CAST(pre_peps - post_peps AS DECIMAL(19, 3)) AS reported_saving
+FROM ({PRE_POST_USAGE_SQL}) WHERE pre_imd IS NOT NULL AND post_imd IS NOT NULL
+"""

@@ -275,3 +275,8 @@ def measure_category_savings(spark: SparkSession, folder: str) -> DataFrame:
 def meter_address_variants(spark: SparkSession, folder: str) -> DataFrame:
     """See :func:`wattbook.plans.readings.meter_address_variants`."""
     return readings.meter_address_variants(load_tables(spark, folder))
+
+
+def pre_post_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """See :func:`wattbook.plans.energy.pre_post_savings`."""
+    return energy.pre_post_savings(load_tables(spark, folder))
