@@ -9,6 +9,7 @@ replaces any partial output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,12 +49,19 @@ class StagedReadings:
     def merge(self, batch: DataFrame, batch_id: int, files_per_month: int = 8) -> list:
         """Add the readings of ``batch`` that no other batch holds; returns the months touched.
 
-        Idempotent per ``batch_id``: running the same batch again gives the same table. New rows
+        Idempotent per ``batch_id``: running the same batch again gives the same table. The
+        de-duplicated batch is persisted for the few passes over it (months, anti join). New rows
         are clustered by month into at most ``files_per_month`` hash buckets before writing, so
         a batch adds a bounded number of files per month however many tasks produced them.
         """
         fresh = with_calendar(distinct_readings(batch)).select(
-            *READING_COLUMNS, "starttimedaily", "starttimemonthly")
+            *READING_COLUMNS, "starttimedaily", "starttimemonthly").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge_distinct(fresh, batch_id, files_per_month)
+        finally:
+            fresh.unpersist()
+
+    def _merge_distinct(self, fresh: DataFrame, batch_id: int, files_per_month: int) -> list:
         months = [r[0] for r in fresh.select("starttimemonthly").distinct().collect()]
         if not months:
             return []
