@@ -82,5 +82,5 @@ def bipartite_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             F.col("label") != F.col("old")).count()
         labels = shortcut
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
