@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 APPROVED_STATUSES = (5, 10)
@@ -44,13 +44,15 @@ def approved_plans_strict(submissions: DataFrame) -> DataFrame:
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Every row at its group's maximum ``order`` value; ties all stay.
 
-    Rows with a NULL key or NULL order value are dropped first. One shuffle on the keys.
+    Rows with a NULL key or NULL order value are dropped first. The maxima come from a
+    partially aggregated ``groupBy`` and are joined back on (keys, maximum), so even a group
+    holding a large share of the rows is never sorted or buffered by one task.
     """
     clean = df.where(F.col(order).isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
-    top = F.max(order).over(Window.partitionBy(*keys))
-    return clean.withColumn("__top", top).where(F.col(order) == F.col("__top")).drop("__top")
+    top = clean.groupBy(*keys).agg(F.max(order).alias(order))
+    return clean.join(top, [*keys, order], "left_semi")
 
 
 def lookup(df: DataFrame) -> DataFrame:

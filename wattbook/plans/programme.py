@@ -84,14 +84,25 @@ def _site_agencies(tables) -> DataFrame:
 
 
 def site_cost_rank_within_agency(tables) -> DataFrame:
-    """Each plan site's efficiency cost rank within its agency, and its share of the agency total."""
+    """Each plan site's efficiency cost rank within its agency, and its share of the agency total.
+
+    Agency totals come from a partially aggregated ``groupBy``. Ranks are computed over each
+    agency's distinct cost values with their site counts (rank = 1 + sites with a larger
+    cost), so an agency with very many sites is ordered by its distinct costs, not its rows.
+    """
     costs = _site_costs(tables).where(F.col("total_cost").isNotNull())
     rows = costs.join(_site_agencies(tables), "siid")
-    by_agency = Window.partitionBy("leacdscode")
-    return rows.select(
-        "siid", "leacdscode", F.col("total_cost").cast("decimal(28,2)").alias("total_cost"),
-        F.rank().over(by_agency.orderBy(F.desc("total_cost"))).cast("int").alias("cost_rank"),
-        _ratio(F.col("total_cost"), F.sum("total_cost").over(by_agency)).alias("agency_share"))
+    totals = rows.groupBy(F.col("leacdscode").alias("t_agency")).agg(F.sum("total_cost").alias("agency_total"))
+    levels = rows.groupBy(F.col("leacdscode").alias("l_agency"), F.col("total_cost").alias("l_cost")).agg(
+        F.count(F.lit(1)).alias("n"))
+    above = Window.partitionBy("l_agency").orderBy(F.desc("l_cost")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("l_agency", "l_cost",
+                           (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("cost_rank"))
+    out = rows.join(levels, F.col("leacdscode").eqNullSafe(F.col("l_agency")) & (F.col("total_cost") == F.col("l_cost")))
+    out = out.join(totals, F.col("leacdscode").eqNullSafe(F.col("t_agency")))
+    return out.select(
+        "siid", "leacdscode", F.col("total_cost").cast("decimal(28,2)").alias("total_cost"), "cost_rank",
+        _ratio(F.col("total_cost"), F.col("agency_total")).alias("agency_share"))
 
 
 def _annual_amount(prefix: str = "") -> "F.Column":

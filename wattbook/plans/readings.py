@@ -48,11 +48,11 @@ def daily_site_usage(tables) -> DataFrame:
 def _interval_groups(readings: DataFrame) -> DataFrame:
     """Per (cdscode, streetaddress, time text): raw rows, distinct rows and distinct energies.
 
-    One shuffle: rows are hash-partitioned on the interval columns, and the exact-repeat and
-    per-interval aggregations both run inside those partitions.
+    Exact repeats are first counted with map-side partial aggregation, so even one row repeated
+    a vast number of times collapses before the shuffle; the per-interval step then aggregates
+    the distinct rows.
     """
-    keyed = readings.select(*READING_COLUMNS).repartition("cdscode", "streetaddress", _T)
-    exact = keyed.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    exact = readings.select(*READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return exact.groupBy("cdscode", "streetaddress", _T).agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
