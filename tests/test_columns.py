@@ -83,6 +83,7 @@ def test_lines_and_tokens_follow_single_space_splitting(spark):
 
 
 def test_salted_digest_known_vector(spark):
+    # The value and salt are made up for the test; the digest is the published check value.
     df = spark.createDataFrame([("example-token", "AbCd1234"), (None, "AbCd1234")], "v string, s string")
     got = [r[0] for r in df.select(salted_digest(F.col("v"), F.col("s"))).collect()]
     assert got == ["dc79bc5056381886fa8207aeddd78a8669721a262f7476ea8e293651baae6677AbCd1234", None]

@@ -48,6 +48,7 @@ def test_short_and_long_rows_are_kept(spark, scratch):
     assert [tuple(r) for r in got] == [("only", None), ("x", "y")]
 
 
+# A made-up utility report for the test (codes, address and readings are invented).
 XML = (
     '<ns2:utilDataProp39Report xmlns:ns2="urn:test">'
     "<ns2:LEA_Customer_CDSCode>0123</ns2:LEA_Customer_CDSCode>"

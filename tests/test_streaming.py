@@ -17,6 +17,8 @@ def readings_rows(spark, rows):
                                                   intervalreadingenergydelivered=e) for c, a, t, e in rows])
 
 
+# Made-up readings in three deliveries: repeats within and across batches, a restated
+# interval, an unreadable time, and readings older than ones already delivered.
 BATCHES = [
     [("0101", "A", "07/01/2015 00:00", 1), ("0101", "A", "07/01/2015 00:15", 2), ("0101", "A", "07/01/2015 00:15", 2)],
     [("0101", "A", "07/01/2015 00:15", 2), ("0101", "A", "08/01/2016 10:00", 300), (None, "B", "", None)],
