@@ -147,8 +147,12 @@ def peak_interval_by_site_month(tables) -> DataFrame:
 
 
 def hourly_load_profile(tables) -> DataFrame:
-    """Mean hourly electricity per site, weekday or weekend, and hour of day."""
-    s = _site_readings(tables).where(F.col("starttimedaily").isNotNull() & F.col(_E).isNotNull())
+    """Mean hourly electricity per site, weekday or weekend, and hour of day.
+
+    An hour's total is the sum of its non-NULL energy values over all meters of the site (NULL
+    when it has none); ``mean_kwh`` averages the totals present and ``hours`` counts the hours.
+    """
+    s = _site_readings(tables).where(F.col("starttimedaily").isNotNull())
     s = s.withColumn("hour", reading_hour(_T)).where(F.col("hour").isNotNull())
     hourly = s.groupBy("code", "starttimedaily", "hour").agg(F.sum(_E).alias("kwh"))
     kind = F.when(F.dayofweek("starttimedaily").isin(1, 7), "weekend").otherwise("weekday")
@@ -352,7 +356,7 @@ _HOUR_SQL = "CASE WHEN regexp_full_match(substr(t, 12, 2), '[0-9]{2}') AND CAST(
 
 HOURLY_LOAD_PROFILE_SQL = f"""
 WITH h AS (SELECT code, starttimedaily AS d, {_HOUR_SQL} AS hour, sum(e) AS kwh
-           FROM ({_SITE_SQL}) WHERE starttimedaily IS NOT NULL AND e IS NOT NULL AND {_HOUR_SQL} IS NOT NULL
+           FROM ({_SITE_SQL}) WHERE starttimedaily IS NOT NULL AND {_HOUR_SQL} IS NOT NULL
            GROUP BY ALL)
 SELECT code AS cdscode, CASE WHEN dayofweek(d) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind,
        CAST(hour AS INT) AS hour, avg(CAST(kwh AS DOUBLE)) AS mean_kwh, count(*) AS hours
