@@ -73,6 +73,7 @@ CASES = [
     ("xml_readings_to_stage", reports.xml_readings_to_stage, reports.XML_READINGS_TO_STAGE_SQL),
     ("submission_lineage_roots", lineage.submission_lineage_roots, lineage.SUBMISSION_LINEAGE_ROOTS_SQL),
     ("pre_post_savings", energy.pre_post_savings, energy.PRE_POST_SAVINGS_SQL),
+    ("agency_site_components", lineage.agency_site_components, lineage.AGENCY_SITE_COMPONENTS_SQL),
     ("measure_category_savings", savings.measure_category_savings, savings.MEASURE_CATEGORY_SAVINGS_SQL),
     ("meter_address_variants", readings.meter_address_variants, readings.METER_ADDRESS_VARIANTS_SQL),
 ]

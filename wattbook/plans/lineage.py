@@ -60,3 +60,18 @@ ends AS (
 SELECT n.node AS submissionid, e.cur AS root_submissionid, CAST(e.steps AS INT) AS depth
 FROM nodes n LEFT JOIN ends e ON e.node = n.node
 """
+
+AGENCY_SITE_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT TRY_CAST(trim(si.schoolsitecdscode) AS BIGINT) AS s, ss.leacdscode AS a
+  FROM site_information si JOIN site_summaries ss ON ss.phase = 'general' AND ss.ssid = si.ssid
+  WHERE si.phase = 'general' AND TRY_CAST(trim(si.schoolsitecdscode) AS BIGINT) IS NOT NULL
+    AND ss.leacdscode IS NOT NULL),
+reach(s, t) AS (
+  SELECT DISTINCT s, s FROM e
+  UNION
+  SELECT r.s, e2.s FROM reach r JOIN e e1 ON e1.s = r.t JOIN e e2 ON e2.a = e1.a)
+SELECT r.s AS cdscode, min(r.t) AS component, count(DISTINCT r.t) AS component_sites,
+       (SELECT count(DISTINCT e.a) FROM reach r2 JOIN e ON e.s = r2.t WHERE r2.s = r.s) AS component_agencies
+FROM reach r GROUP BY r.s
+"""
