@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions import reading_hour
+from wattbook.functions import fiscal_bounds, reading_hour
 from wattbook.operators.meters import distinct_readings, with_calendar
 
 SMOOTHING = 1.0
@@ -85,8 +85,9 @@ def classify_names(model: DataFrame, names: DataFrame) -> DataFrame:
 def measure_category_classifier(tables) -> DataFrame:
     """Categories for measure names that the category table lacks, learned from the mapped names.
 
-    Returns one row per unmapped measure name used by at least one efficiency measure:
-    ``selectionid, selectiondescription, predicted_category, probability, measures``.
+    Every selection name used by at least one efficiency measure that is neither in the
+    category table nor a fiscal-year label is classified. Returns ``selectionid,
+    selectiondescription, predicted_category, probability, measures`` (efficiency measures using it).
     """
     mapping = tables["technology_summary"].select(
         "selectiondescription", F.col("visualization_measure_category").alias("category"))
@@ -95,7 +96,8 @@ def measure_category_classifier(tables) -> DataFrame:
     used = tables["efficiency_measures"].groupBy(F.col("energyefficiencymeasure").alias("selectionid")).agg(
         F.count(F.lit(1)).alias("measures"))
     known = mapping.select("selectiondescription").distinct()
-    unmapped = names.join(used, "selectionid").join(known, "selectiondescription", "left_anti")
+    first, _ = fiscal_bounds("selectiondescription")
+    unmapped = names.where(first.isNull()).join(known, "selectiondescription", "left_anti").join(used, "selectionid")
     predicted = classify_names(model, unmapped)
     return unmapped.join(predicted, "selectiondescription").select(
         "selectionid", "selectiondescription", "predicted_category", "probability", "measures")
