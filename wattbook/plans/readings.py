@@ -179,26 +179,46 @@ def _site_values(tables) -> DataFrame:
         F.col("code").alias("cdscode"), F.col(_E).alias("v"))
 
 
+def _rank_values(counts: DataFrame, keys: list[str], order: str, base=None) -> DataFrame:
+    """Adds ``first`` and ``upto``: the 0-based rank range each (keys, order) count covers."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = F.sum("c").over(w) + (base if base is not None else F.lit(0))
+    return counts.withColumn("upto", upto).withColumn("first", F.col("upto") - F.col("c"))
+
+
 def site_usage_percentiles(tables, fractions=(0.5, 0.95)) -> DataFrame:
     """Exact interpolated percentiles of interval energy per site (positions (n-1)p).
 
-    Values are first counted per (site, value) with partial aggregation; a running count over
-    each site's distinct values then locates the two neighbours of each position. No task
-    ever holds more than one site's distinct values, and no value list is collected.
+    Two levels, so that no task orders more than a small slice of one site's values: values
+    are first counted per (site, whole-kWh bucket) with partial aggregation and the buckets
+    holding the wanted ranks are found by a running count over buckets; only the values of
+    those few buckets are then counted and ranked exactly. No value list is ever collected.
     """
-    hist = _site_values(tables).groupBy("cdscode", "v").agg(F.count(F.lit(1)).alias("c"))
-    n = hist.groupBy("cdscode").agg(F.sum("c").alias("n"))
-    w = Window.partitionBy("cdscode").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("upto", F.sum("c").over(w)).join(n, "cdscode")
+    values = _site_values(tables).withColumn("b", F.floor("v").cast("bigint"))
+    coarse = values.groupBy("cdscode", "b").agg(F.count(F.lit(1)).alias("c"))
+    n = coarse.groupBy("cdscode").agg(F.sum("c").alias("n"))
+    ranked = _rank_values(coarse, ["cdscode"], "b").join(n, "cdscode")
+    wanted = []
+    for p in fractions:
+        pos = (F.col("n") - 1) * F.lit(p)
+        for r in (F.floor(pos), F.ceil(pos)):
+            wanted.append(F.when((F.col("first") <= r) & (r < F.col("upto")), True))
+    hit = wanted[0]
+    for w in wanted[1:]:
+        hit = F.coalesce(hit, w)
+    targets = ranked.where(hit.isNotNull()).select("cdscode", "b", F.col("first").alias("base"))
+    fine = values.join(targets.select("cdscode", "b"), ["cdscode", "b"]).groupBy("cdscode", "b", "v").agg(
+        F.count(F.lit(1)).alias("c")).join(targets, ["cdscode", "b"])
+    fine = _rank_values(fine, ["cdscode", "b"], "v", F.col("base")).join(n, "cdscode")
     aggs = []
     for p in fractions:
         pos = (F.col("n") - 1) * F.lit(p)
         lo, hi = F.floor(pos), F.ceil(pos)
         tag = f"{int(round(p * 100))}"
-        aggs.append(F.max(F.when((F.col("upto") - F.col("c") <= lo) & (lo < F.col("upto")), F.col("v"))).alias(f"lo{tag}"))
-        aggs.append(F.max(F.when((F.col("upto") - F.col("c") <= hi) & (hi < F.col("upto")), F.col("v"))).alias(f"hi{tag}"))
+        aggs.append(F.max(F.when((F.col("first") <= lo) & (lo < F.col("upto")), F.col("v"))).alias(f"lo{tag}"))
+        aggs.append(F.max(F.when((F.col("first") <= hi) & (hi < F.col("upto")), F.col("v"))).alias(f"hi{tag}"))
         aggs.append(F.first(pos - lo).alias(f"fr{tag}"))
-    out = cum.groupBy("cdscode", "n").agg(*aggs)
+    out = fine.groupBy("cdscode", "n").agg(*aggs)
     cols = ["cdscode", F.col("n").alias("readings")]
     for p in fractions:
         tag = f"{int(round(p * 100))}"
