@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from wattbook.operators.graph import bipartite_components, find_roots
+from wattbook.operators.graph import bipartite_components, connected_components, find_roots
 
 
 def brute_roots(parent):
@@ -47,6 +47,15 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_long_chains_are_followed_to_the_end(spark):
+    chain = spark.range(200).selectExpr("id AS left", "concat('a', id) AS right").unionByName(
+        spark.range(1, 200).selectExpr("id AS left", "concat('a', id - 1) AS right"))
+    assert {r.label for r in bipartite_components(chain).collect()} == {0}
+    path = spark.range(300).selectExpr("(id * 7) % 300 AS a", "((id + 1) * 7) % 300 AS b").where("a <> 0")
+    got = connected_components(path)
+    assert got.count() == 300 and {r.component for r in got.collect()} == {0}
+
+
 def test_agency_site_components_match_union_find(spark, data_root):
     from wattbook.plans.lineage import agency_site_components
     from wattbook.sources.tables import load_tables

@@ -2,7 +2,8 @@
 
 Each round is a few joins and aggregations; the state is checkpointed into the session's
 shared checkpoint folder after every round so that lineage (and recovery after a lost
-executor) stays one round deep. Only counts come back to the driver.
+executor) stays one round deep. Rounds repeat until nothing changes, however long the chains
+are; only counts and checksums come back to the driver.
 """
 
 from __future__ import annotations
@@ -12,22 +13,13 @@ from pyspark.sql import functions as F
 
 from wattbook.session import shared_dir
 
-MAX_ROUNDS = 64
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise one round as a reliable checkpoint in the session's shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one round: a reliable checkpoint in the shared folder when the session names
-    one; otherwise the round is cached (rounds are few, so the lineage stays short)."""
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        shared_dir(spark)
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
-
-
-def find_roots(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def find_roots(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of a parent forest, by pointer jumping.
 
     ``nodes`` has one row per ``node`` with a nullable ``parent`` that is either NULL or another
@@ -43,9 +35,7 @@ def find_roots(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         "node", "ptr", "d", F.coalesce("root_ptr", F.lit(False)).alias("done"))
     state = _cut(state)
     active = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if active == 0:
-            break
+    while active:
         hop = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("p2"), F.col("d").alias("d2"),
                            F.col("done").alias("done2"))
         moved = state.where(~F.col("done")).join(hop, "ptr").select(
@@ -59,28 +49,52 @@ def find_roots(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         "node", F.when(F.col("done"), F.col("ptr")).alias("root"), F.when(F.col("done"), F.col("d")).alias("depth"))
 
 
-def bipartite_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _checksum(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge table, to tell whether a round changed it."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them. Edges run from high to low."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(lowest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph with edges ``a, b`` between orderable nodes.
+
+    Alternates large-star and small-star rounds, which shorten every path by a constant factor
+    and keep at most as many edges as before, until every node points straight at the smallest
+    node of its component. Self-links and repeated edges are allowed; NULL ends are ignored.
+    Returns ``node, component`` for every node with an edge to another node.
+    """
+    edges = _cut(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before, now = None, _checksum(edges)
+    while now != before:
+        edges = _cut(_small_star(_large_star(edges)))
+        before, now = now, _checksum(edges)
+    members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return members.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def bipartite_components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph given as ``(left, right)`` edges between two node kinds.
 
     ``left`` nodes are orderable (numbers); each left node's component label is the smallest
-    left node it is connected to. Rounds alternate a minimum over each right node's neighbours
-    with a minimum back over each left node's neighbours, plus one shortcut through the current
-    labels; they stop when no label changes. Returns ``left, label`` for every left node.
+    left node it is connected to. Every right node is replaced with links from its left nodes to
+    the smallest of them. Returns ``left, label`` for every left node.
     """
-    edges = _cut(edges.select("left", "right").distinct())
-    labels = _cut(edges.select("left").distinct().withColumn("label", F.col("left")))
-    for _ in range(max_rounds):
-        right_min = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("rl"))
-        via_right = edges.join(right_min, "right").groupBy("left").agg(F.min("rl").alias("nl"))
-        merged = labels.join(via_right, "left", "left").select(
-            "left", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = merged.select(F.col("left").alias("label"), F.col("label").alias("l2"))
-        shortcut = merged.join(hop, "label", "left").select(
-            "left", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        shortcut = _cut(shortcut)
-        changed = shortcut.join(labels.withColumnRenamed("label", "old"), "left").where(
-            F.col("label") != F.col("old")).count()
-        labels = shortcut
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = _cut(edges.select("left", "right").where("left IS NOT NULL AND right IS NOT NULL").distinct())
+    lowest = edges.groupBy("right").agg(F.min("left").alias("b"))
+    links = edges.join(lowest, "right").select(F.col("left").alias("a"), "b")
+    found = connected_components(links).select(F.col("node").alias("left"), "component")
+    return edges.select("left").distinct().join(found, "left", "left").select(
+        "left", F.coalesce("component", "left").alias("label"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,14 +31,26 @@ def build_session(master: str | None = None, app_name: str = "wattbook", conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Jobs never
-    fall back to a machine-local folder: a caller without one must configure it.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). A session whose
+    driver and executors are one process (master ``local[...]``) may leave it unset and gets a
+    fresh folder of its own; on a cluster the folder must be configured.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.partition("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="run-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for this job")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame once to a new folder under the shared folder and return a frame over its files.
+
+    Used where several later steps need a costly result: they read the files instead of
+    computing it again, also after an executor is lost.
+    """
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
