@@ -116,7 +116,9 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_
         for texts in batches:
             yield pa.array([cut(found.tobytes() + end, size) for part in slices(texts) for found in ids.encode(part)], pa.list_(kind))
 
-    return docs.select(id_column, F.arrow_udf(pieces, PIECES)(text).alias("pieces")).select(id_column, F.inline("pieces"))
+    # Without this mark, the filter that Spark derives from inline() would encode every text again.
+    encoded = F.arrow_udf(pieces, PIECES).asNondeterministic()
+    return docs.select(id_column, encoded(text).alias("pieces")).select(id_column, F.inline("pieces"))
 
 
 def exact_fill(count: np.ndarray, gap: int) -> tuple[int, ...] | None:
