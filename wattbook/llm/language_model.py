@@ -32,6 +32,8 @@ NEW_TOKENS, CONTEXT = 24, 8
 WIDTH, CLASSES, EMBEDDED = 16, 64, 4096
 #: Windows that go through the network together.
 BATCH = 256
+#: Tokens whose windows are laid out at a time.
+BLOCK_TOKENS = 200_000
 #: Words with at least this share of all tokens are broadcast; there can be no more than its inverse.
 FREQUENT_SHARE = 1 / 400_000
 SMOOTHING = 0.1
@@ -87,6 +89,12 @@ class AttentionModel:
 
     def token_scores(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarray:
         """Log10 probability of every token in order, with the end of each text after its tokens."""
+        block = begins[1:] // BLOCK_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        return np.concatenate([self._block_scores(ids[begins[a]:begins[b]], begins[a:b + 1] - begins[a], end_id)
+                               for a, b in zip(cuts, cuts[1:]) if b > a] or [np.zeros(0, np.float32)])
+
+    def _block_scores(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarray:
         rows, targets, _ = self.windows(ids, begins, end_id)
         scores = np.empty(targets.shape, np.float32)
         for at in range(0, len(rows), BATCH):
@@ -315,7 +323,7 @@ def with_language_scores(docs: DataFrame, training: DataFrame, model_file: str,
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         subwords = Subwords(proto)
         for batch in batches:
-            yield pa.concat_arrays([shared.value.score(part, subwords) for part in slices(batch)])
+            yield pa.concat_arrays([shared.value.score(part, subwords) for part in slices(batch, 4 << 20)])
 
     scored = stored(docs.withColumn("scored", F.arrow_udf(score, SCORED)(text)).withColumn("row", F.monotonically_increasing_id()))
     share = (F.coalesce("n", F.lit(0)) + SMOOTHING) / 10.0 ** unit
