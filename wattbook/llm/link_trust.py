@@ -115,7 +115,8 @@ def with_url_verdict(pages: DataFrame, rules: list[Rule] | None = None, url: str
     the input already has are replaced.
     """
     judged = with_host_and_path(pages, url).withColumn("ruled", matching_rule(RULES if rules is None else rules))
-    hosts = host_verdicts(judged, html).select("host", F.col("blocked").alias("host_blocked"))
+    # Stored, so that the join below starts from plain tables and Spark can split a frequent host.
+    hosts = stored(host_verdicts(judged, html).select("host", F.col("blocked").alias("host_blocked")))
     return judged.join(hosts, "host", "left").withColumns({
         "rule": F.col("ruled.rule"),
         "verdict": F.coalesce("ruled.verdict", F.when(F.col("host_blocked"), "block").otherwise("allow")),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattbook.llm.words import split_words
 
 #: Most labelled texts that a model is fitted on.
-MAX_TRAINING_TEXTS = 6_000
+MAX_TRAINING_TEXTS = 3_000
 WIDTH = 32
 HIDDEN = 32
 #: Words seen at least this often in the training texts get a context vector.
@@ -62,6 +62,13 @@ def spelling_buckets(words: pa.Array) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64)
 
 
+def spelling_vectors(words: pa.Array) -> np.ndarray:
+    vectors = np.zeros((len(words), WIDTH), np.float32)
+    for bucket in spelling_buckets(words).T:
+        vectors += INDEX[bucket]
+    return vectors
+
+
 @dataclass
 class WordVectors:
     """Context vectors of frequent training words; spelling vectors for all words."""
@@ -71,9 +78,7 @@ class WordVectors:
 
     def of(self, words: pa.Array) -> np.ndarray:
         rows = pc.fill_null(pc.index_in(words, value_set=self.frequent), len(self.frequent)).to_numpy()
-        vectors = self.context[rows]
-        for bucket in spelling_buckets(words).T:
-            vectors += INDEX[bucket]
+        vectors = self.context[rows] + spelling_vectors(words)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
 
@@ -84,7 +89,7 @@ def learn_word_vectors(texts: pa.Array) -> WordVectors:
     frequent = np.flatnonzero(seen >= MIN_SEEN)
     place = np.full(len(words), len(frequent))  # the last row takes all other words and stays zero
     place[frequent] = np.arange(len(frequent))
-    vectors = INDEX[spelling_buckets(words)].sum(1)
+    vectors = spelling_vectors(words)
     context = np.zeros((len(frequent) + 1, WIDTH), np.float32)
     for start in range(0, max(0, len(at) - 1), CHUNK_WORDS):
         left, right = at[start:start + CHUNK_WORDS], at[start + 1:start + CHUNK_WORDS + 1]
@@ -138,12 +143,12 @@ class QualityModel:
             return 1 / (1 + np.exp(-self.logits(pooled(texts, self.vectors)).astype(np.float64) / self.temperature))
 
 
-def fit(texts: list[str | None], labels: list[int], epochs: int = 60, rate: float = 3e-3) -> QualityModel:
+def fit(texts: pa.Array, labels: list[int], epochs: int = 60, rate: float = 3e-3) -> QualityModel:
     """Fit on four fifths of the texts and choose the temperature on the rest."""
-    array, y = pa.array(texts, pa.string()), np.array(labels, np.float32)
+    y = np.array(labels, np.float32)
     rng = np.random.default_rng(SEED)
-    vectors = learn_word_vectors(array)
-    x = pooled(array, vectors)
+    vectors = learn_word_vectors(texts)
+    x = pooled(texts, vectors)
     scale = (x.mean(0), x.std(0) + 0.05)
     order = rng.permutation(len(y))
     check, train = order[:len(y) // 5], order[len(y) // 5:]
@@ -184,7 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     if not len(found):
         return QualityModel(WordVectors(pa.array([], pa.string()), np.zeros((1, WIDTH), np.float32)), (np.float32(0), np.float32(1)),
                             [np.zeros((2 * WIDTH + 1, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
-    return fit(found[text].to_pylist(), found["y"].to_pylist())
+    return fit(found[text].combine_chunks(), found["y"].to_pylist())
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
