@@ -33,7 +33,7 @@ def test_limits_follow_language_and_source(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, 100), "en", f"s{i % 3}", 1) for i in range(150)]
     rows += [(1000 + i, sentence(rng, 100).replace(" ", "# "), "en", "s1", 1) for i in range(3)]
-    rows += [(2000 + i, sentence(rng, 100).replace(" ", " | "), "table", "s4", 1) for i in range(40)]
+    rows += [(2000 + i, sentence(rng, 100).replace(" ", "# "), "table", "s4", 1) for i in range(40)]
     rows += [(3000, "short", None, None, 1), (3001, None, None, None, None)]
     judged = with_quality_verdict(with_measures(spark.createDataFrame(rows, DOCS)))
     dropped = {r.doc_id for r in judged.where("NOT kept").collect()}

@@ -29,7 +29,7 @@ breaks and deep cracks open across the stream of ice.</p><table><tr><td>Speed</t
 <p>The council has chosen a design with two slim towers and a wide lane for bicycles.</p><div class="share" data-main="0"><p>Share this
 article with your friends</p><a href="/f">Share</a></div><p>Work starts in spring. It should take three years and cost less than planned.</p>
 <p>Yes.</p><section class="comments" data-main="0"><h3>Reader comments</h3><article><p>They should have built a tunnel,
-as everybody in this town has been saying for years and years.</p></article><article><h1>Re: tunnel</h1><p>And who should pay for it?</p></article></section></article>
+as everybody in this town has been saying for years and years.</p></article><article><h4>Re: tunnel</h4><p>And who should pay for it?</p></article></section></article>
 <aside class="related"><h3>Related stories</h3><p>Ferry service ends after more than a hundred years on the river.</p></aside>
 <footer><p>Printed on recycled paper by the city press.</p></footer></body></html>""",
     """<html><body><div class="banner"><p>Sale! Half price on all winter coats until Sunday evening.</p></div><div class="header"><p>Garden notes</p></div>

@@ -28,8 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("script style head title noscript template svg iframe object textarea select button option".split())
 #: Start tags that end an open element of the given kinds.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-          "option": {"option"}}
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Parts of class, id and role names, by what they say about an element.
 CUES = {
     "advert": r"\bads?\b|advert|banner|sponsor|promo",
@@ -59,7 +58,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "section", (), None, 0)]
         self.open: list[tuple[str, int]] = [("", 0)]
-        self.hidden = self.links = 0
+        self.hidden: list[str] = []
+        self.links = 0
         self.run: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -76,6 +76,9 @@ class PageTree(HTMLParser):
         self.run, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in HIDDEN:
+            self.hidden.append(tag)
+            return
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -84,10 +87,11 @@ class PageTree(HTMLParser):
         self._end_run()
         self.links = 0
         if self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
-            self._pop()
+            self.open.pop()
         if tag in VOID:
             return
-        self.hidden += tag in HIDDEN
+        if tag == "body":  # the end tag of the head may be left out
+            self.hidden.clear()
         parent = self.open[-1][1]
         names = dict(attrs)
         words = " ".join(names.get(k) or "" for k in ("class", "id", "role")).lower() if names else ""
@@ -99,17 +103,15 @@ class PageTree(HTMLParser):
         self.nodes.append(Node(parent, kind, (f"tag {tag}", f"cue {cue}"), None, label))
         self.open.append((tag, len(self.nodes) - 1))
 
-    def _pop(self) -> None:
-        self.hidden -= self.open.pop()[0] in HIDDEN
-
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
+        if tag in self.hidden:
+            del self.hidden[self.hidden.index(tag):]
+        elif tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
         elif any(tag == name for name, _ in self.open):
             self._end_run()
-            while self.open[-1][0] != tag:
-                self._pop()
-            self._pop()
+            while self.open.pop()[0] != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
