@@ -77,3 +77,20 @@ def test_late_readings_are_reported(spark, scratch):
     report = {r.cdscode: r.late_readings for r in streams.late_reading_report(spark, f"{scratch}/report").collect()}
     # Batch 3 brings two readings from 2015 after a 2016 reading was seen.
     assert report == {"0101": 2}
+
+
+def test_sources_number_their_deliveries_independently(spark, scratch):
+    table = StagedReadings(spark, scratch)
+    table.merge(readings_rows(spark, BATCHES[0]), 0, "first")
+    table.merge(readings_rows(spark, BATCHES[2]), 0, "second")
+    assert table.staged().count() == 5
+
+
+def test_an_alert_that_falls_below_the_threshold_disappears(spark, scratch):
+    # Made up: 251 kWh in one hour, then a late correction of -5 kWh.
+    for late in ([("0101", "A", "08/01/2016 10:00", 251)], [("0101", "A", "08/01/2016 10:15", -5)]):
+        readings_rows(spark, late).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        streams.high_usage_stream(streams.reading_stream(spark, f"{scratch}/landing", 1), f"{scratch}/staged",
+                                  f"{scratch}/alerts", f"{scratch}/cp").awaitTermination()
+    ddl = "cdscode bigint, streetaddress string, hour_start timestamp_ntz, kwh decimal(28,3)"
+    assert streams.read_result(spark, f"{scratch}/alerts", ddl).count() == 0

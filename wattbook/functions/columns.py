@@ -113,9 +113,10 @@ def fiscal_bounds(label) -> tuple[Column, Column]:
 
 
 def epoch_seconds(c) -> Column:
-    """Whole epoch seconds from text; NULL when empty or not an integer."""
+    """Whole epoch seconds from text; NULL when empty, not an integer, or outside years 1 to 9999."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    secs = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(secs.between(-62135596800, 253402300799), secs)
 
 
 def epoch_day(c) -> Column:

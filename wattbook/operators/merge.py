@@ -1,9 +1,9 @@
 """Incremental, replay-safe merging of reading batches into the staged readings table.
 
-The staged table is Parquet partitioned by ``batch`` and ``starttimemonthly`` and keeps each
+The staged table is Parquet partitioned by ``source``, ``batch`` and ``starttimemonthly`` and keeps each
 distinct raw reading (all four columns) once, in the first batch that delivered it. A merge
 compares a batch only with the months it touches (partition pruning) and writes with dynamic
-partition overwrite of its own ``batch`` partitions, so re-running a batch after a failure
+partition overwrite of its own ``source`` and ``batch`` partitions, so re-running a batch after a failure
 replaces any partial output instead of adding to it.
 """
 
@@ -18,7 +18,7 @@ from wattbook.operators.meters import READING_COLUMNS, STAGED_COLUMNS, distinct_
 
 TABLE_DDL = (
     "cdscode string, streetaddress string, intervalreading_starttime string, "
-    "intervalreadingenergydelivered decimal(18,3), starttimedaily date, batch bigint, starttimemonthly date"
+    "intervalreadingenergydelivered decimal(18,3), starttimedaily date, source string, batch bigint, starttimemonthly date"
 )
 
 
@@ -46,22 +46,22 @@ class StagedReadings:
         """The table in the staged readings shape."""
         return self.rows().select(*STAGED_COLUMNS)
 
-    def merge(self, batch: DataFrame, batch_id: int, files_per_month: int = 8) -> list:
+    def merge(self, batch: DataFrame, batch_id: int, source: str = "batch") -> list:
         """Add the readings of ``batch`` that no other batch holds; returns the months touched.
 
-        Idempotent per ``batch_id``: running the same batch again gives the same table. The
-        de-duplicated batch is persisted for the few passes over it (months, anti join). New rows
-        are clustered by month into at most ``files_per_month`` hash buckets before writing, so
-        a batch adds a bounded number of files per month however many tasks produced them.
+        A delivery is known by its ``source`` (a stream or loader that numbers its own batches) and
+        ``batch_id``; merging it again gives the same table. The de-duplicated batch is persisted
+        for the few passes over it (months, anti join). New rows are brought together by month, and
+        Spark splits months that are too large for one task.
         """
         fresh = with_calendar(distinct_readings(batch)).select(
             *READING_COLUMNS, "starttimedaily", "starttimemonthly").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._merge_distinct(fresh, batch_id, files_per_month)
+            return self._merge_distinct(fresh, batch_id, source)
         finally:
             fresh.unpersist()
 
-    def _merge_distinct(self, fresh: DataFrame, batch_id: int, files_per_month: int) -> list:
+    def _merge_distinct(self, fresh: DataFrame, batch_id: int, source: str) -> list:
         months = [r[0] for r in fresh.select("starttimemonthly").distinct().collect()]
         if not months:
             return []
@@ -69,13 +69,13 @@ class StagedReadings:
         in_months = F.col("starttimemonthly").isin(known) if known else F.lit(False)
         if None in months:
             in_months = in_months | F.col("starttimemonthly").isNull()
-        existing = self.rows().where(in_months & (F.col("batch") != F.lit(batch_id))).select(
+        existing = self.rows().where(in_months & ((F.col("source") != source) | (F.col("batch") != F.lit(batch_id)))).select(
             *READING_COLUMNS, "starttimemonthly")
         cond = [fresh[c].eqNullSafe(existing[c]) for c in READING_COLUMNS + ["starttimemonthly"]]
-        new = fresh.join(existing, cond, "left_anti").withColumn("batch", F.lit(batch_id).cast("bigint"))
-        bucket = F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(files_per_month))
+        new = fresh.join(existing, cond, "left_anti").withColumns(
+            {"source": F.lit(source), "batch": F.lit(batch_id).cast("bigint")})
         (new.select(*[f.name for f in StructType.fromDDL(TABLE_DDL).fields])
-         .repartition("starttimemonthly", bucket)
+         .hint("rebalance", "starttimemonthly")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "starttimemonthly").parquet(self.root))
+         .partitionBy("source", "batch", "starttimemonthly").parquet(self.root))
         return months

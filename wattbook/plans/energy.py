@@ -49,6 +49,17 @@ def fiscal_windows(tables) -> DataFrame:
     ).where(F.col("window_start").isNotNull()))
 
 
+def window_energy(windows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Energy per distinct ``code, window_start, window_end``, however many site rows share it.
+
+    Site rows join these totals afterwards, so a code with many rows meets its days only once.
+    """
+    spans = windows.select("code", "window_start", "window_end").distinct()
+    days = daily.withColumnRenamed("code", "day_code")
+    return spans.join(days, (F.col("code") == F.col("day_code")) & F.col("day").between(F.col("window_start"), F.col("window_end"))).groupBy(
+        "code", "window_start", "window_end").agg(F.sum("energy").alias("energy"))
+
+
 def baseline_usage(tables) -> DataFrame:
     """Reported (``pre_peps``) and metered (``pre_imd``) electricity of approved plan sites in
     their baseline fiscal year, July to June.
@@ -59,11 +70,8 @@ def baseline_usage(tables) -> DataFrame:
     """
     rows = baseline_site_rows(tables)
     windowed = rows.join(fiscal_windows(tables), "energybillfiscalyear")
-    daily = _daily_energy(tables)
-    matched = windowed.join(
-        daily,
-        (windowed.cdscode == daily.code) & daily.day.between(windowed.window_start, windowed.window_end),
-    )
+    windowed = windowed.withColumn("code", F.col("cdscode"))
+    matched = windowed.join(window_energy(windowed, _daily_energy(tables)), ["code", "window_start", "window_end"])
     totals = matched.groupBy(
         F.col("cdscode").alias("t_code"), F.col("pre_peps").alias("t_peps"), F.col("submissionid").alias("t_sub")
     ).agg(F.sum("energy").cast("decimal(38,3)").alias("pre_imd")).drop("t_sub")
@@ -94,14 +102,11 @@ def follow_up_usage(tables) -> DataFrame:
     distinct_sites = sites.select(
         numeric_code("schoolsitecdscode").alias("code"), F.col("kwhpurchasefromutility").alias("kwh"), "ssid"
     ).distinct()
-    windows = distinct_sites.join(chain, "ssid")
-    daily = _daily_energy(tables)
-    matched = windows.join(
-        daily,
-        (windows.code == daily.code)
-        & daily.day.between(windows.completion_day, F.date_add(windows.completion_day, FOLLOW_UP_DAYS)),
-    )
-    totals = matched.groupBy(windows.code.alias("t_code"), windows.kwh.alias("post_peps")).agg(
+    windows = distinct_sites.join(chain, "ssid").select(
+        "code", "kwh", F.col("completion_day").alias("window_start"),
+        F.date_add("completion_day", FOLLOW_UP_DAYS).alias("window_end"))
+    matched = windows.join(window_energy(windows, _daily_energy(tables)), ["code", "window_start", "window_end"])
+    totals = matched.groupBy(F.col("code").alias("t_code"), F.col("kwh").alias("post_peps")).agg(
         F.sum("energy").cast("decimal(38,3)").alias("post_imd"))
     rows = sites.join(chain, "ssid").select(
         "schoolsitecdscode", "kwhpurchasefromutility", numeric_code("schoolsitecdscode").alias("code"),

@@ -98,11 +98,11 @@ def _meter_starts(tables) -> DataFrame:
 def meter_coverage_by_fiscal_year(tables) -> DataFrame:
     """Distinct intervals and days with readings per meter and July-to-June fiscal year.
 
-    Starts are first reduced per (meter, day) inside one hash partitioning, so a meter with a
-    very long history is spread over its days rather than held by one task.
+    Repeated starts are dropped before the first shuffle and spread by start, so a site with many
+    readings is not held by one task.
     """
-    starts = _meter_starts(tables).repartition("cdscode", "streetaddress", "day")
-    per_day = starts.groupBy("cdscode", "streetaddress", "day").agg(F.count_distinct("start").alias("intervals"))
+    starts = _meter_starts(tables).distinct()
+    per_day = starts.groupBy("cdscode", "streetaddress", "day").agg(F.count(F.lit(1)).alias("intervals"))
     fy = (F.year("day") - F.when(F.month("day") < 7, 1).otherwise(0)).cast("int")
     return per_day.groupBy("cdscode", "streetaddress", fy.alias("fiscal_year")).agg(
         F.sum("intervals").cast("bigint").alias("intervals"), F.count(F.lit(1)).alias("days"))
@@ -227,7 +227,7 @@ def site_usage_percentiles(tables, fractions=(0.5, 0.95)) -> DataFrame:
     return out.select(*cols)
 
 
-def approx_site_usage_quantiles(tables, accuracy: int = 10000) -> DataFrame:
+def approx_site_usage_quantiles(tables, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile per site from mergeable quantile sketches.
 
     Each returned value is one of the site's values with rank error at most n/accuracy.

@@ -70,7 +70,7 @@ def flatten_meter_reports(reports: DataFrame) -> DataFrame:
 def meter_report_daily_totals(tables) -> DataFrame:
     """Readings and energy per school site code (as stored) and UTC day, straight from the nested reports."""
     rows = explode_readings(tables["meter_reports"]).where(epoch_seconds("start_epoch").isNotNull())
-    energy = F.trim(F.col("intervalreading_energyusage")).try_cast("decimal(38,3)")
+    energy = F.trim(F.col("intervalreading_energyusage")).try_cast("decimal(28,10)")
     return rows.groupBy("schoolsite_cdscode", epoch_day("start_epoch").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum(energy).cast("decimal(38,3)").alias("energy"))
 
@@ -78,8 +78,7 @@ def meter_report_daily_totals(tables) -> DataFrame:
 def report_readings_as_raw(reports: DataFrame) -> DataFrame:
     """Flattened report readings in the tabular reading shape (site code, address, time text, kWh)."""
     rows = explode_readings(reports)
-    energy = F.round(F.trim(F.col("intervalreading_energyusage")).try_cast("decimal(38,6)"), 3).try_cast(
-        "decimal(18,3)")
+    energy = F.trim(F.col("intervalreading_energyusage")).try_cast("decimal(18,3)")
     return rows.select(
         _blank_to_null(F.col("schoolsite_cdscode")).alias("cdscode"),
         _blank_to_null(F.col("schoolsite_streetaddress")).alias("streetaddress"),

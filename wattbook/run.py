@@ -3,6 +3,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattbook.plans import (
@@ -22,261 +25,65 @@ from wattbook.plans import (
 from wattbook.sources.tables import load_tables
 
 
-def funding_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.funding.funding_summary`."""
-    return funding.funding_summary(load_tables(spark, folder))
-
-
-def measure_details(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.measures.measure_details`."""
-    return measures.measure_details(load_tables(spark, folder))
-
-
-def site_master(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.measures.site_master`."""
-    return measures.site_master(load_tables(spark, folder))
-
-
-def stage_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.energy.staged_readings`."""
-    return energy.staged_readings(load_tables(spark, folder))
-
-
-def baseline_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.energy.baseline_usage`."""
-    return energy.baseline_usage(load_tables(spark, folder))
-
-
-def follow_up_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.energy.follow_up_usage`."""
-    return energy.follow_up_usage(load_tables(spark, folder))
-
-
-def pre_post_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.energy.pre_post_usage`."""
-    return energy.pre_post_usage(load_tables(spark, folder))
-
-
-def monthly_site_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.monthly_site_usage`."""
-    return readings.monthly_site_usage(load_tables(spark, folder))
-
-
-def daily_site_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.daily_site_usage`."""
-    return readings.daily_site_usage(load_tables(spark, folder))
-
-
-def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.conflicting_readings`."""
-    return readings.conflicting_readings(load_tables(spark, folder))
-
-
-def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.reading_quality_report`."""
-    return readings.reading_quality_report(load_tables(spark, folder))
-
-
-def meter_coverage_by_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.meter_coverage_by_fiscal_year`."""
-    return readings.meter_coverage_by_fiscal_year(load_tables(spark, folder))
-
-
-def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.reading_gaps`."""
-    return readings.reading_gaps(load_tables(spark, folder))
-
-
-def peak_interval_by_site_month(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.peak_interval_by_site_month`."""
-    return readings.peak_interval_by_site_month(load_tables(spark, folder))
-
-
-def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.hourly_load_profile`."""
-    return readings.hourly_load_profile(load_tables(spark, folder))
-
-
-def high_usage_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.high_usage_hours`."""
-    return readings.high_usage_hours(load_tables(spark, folder))
-
-
-def site_usage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.site_usage_percentiles`."""
-    return readings.site_usage_percentiles(load_tables(spark, folder))
-
-
-def approx_site_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.approx_site_usage_quantiles`."""
-    return readings.approx_site_usage_quantiles(load_tables(spark, folder))
-
-
-def approx_distinct_meters_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.approx_distinct_meters_by_month`."""
-    return readings.approx_distinct_meters_by_month(load_tables(spark, folder))
-
-
-def approx_heavy_usage_sites(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.approx_heavy_usage_sites`."""
-    return readings.approx_heavy_usage_sites(load_tables(spark, folder))
-
-
-def sampled_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.sampled_reading_audit`."""
-    return readings.sampled_reading_audit(load_tables(spark, folder))
-
-
-def agency_funding_vs_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.agency_funding_vs_allocation`."""
-    return programme.agency_funding_vs_allocation(load_tables(spark, folder))
-
-
-def measure_cost_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.measure_cost_by_category_year`."""
-    return programme.measure_cost_by_category_year(load_tables(spark, folder))
-
-
-def top_sites_by_measure_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.top_sites_by_measure_cost`."""
-    return programme.top_sites_by_measure_cost(load_tables(spark, folder))
-
-
-def site_cost_rank_within_agency(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.site_cost_rank_within_agency`."""
-    return programme.site_cost_rank_within_agency(load_tables(spark, folder))
-
-
-def annual_report_history(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.annual_report_history`."""
-    return programme.annual_report_history(load_tables(spark, folder))
-
-
-def submission_status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.submission_status_summary`."""
-    return programme.submission_status_summary(load_tables(spark, folder))
-
-
-def sites_per_assembly_district(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.sites_per_assembly_district`."""
-    return programme.sites_per_assembly_district(load_tables(spark, folder))
-
-
-def measure_costs_by_agency(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.measure_costs_by_agency`."""
-    return programme.measure_costs_by_agency(load_tables(spark, folder))
-
-
-def plan_final_kwh_change(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.plan_final_kwh_change`."""
-    return programme.plan_final_kwh_change(load_tables(spark, folder))
-
-
-def approved_plans_by_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.programme.approved_plans_by_fiscal_year`."""
-    return programme.approved_plans_by_fiscal_year(load_tables(spark, folder))
-
-
-def completion_date_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.integrity.completion_date_validation`."""
-    return integrity.completion_date_validation(load_tables(spark, folder))
-
-
-def unmatched_site_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.integrity.unmatched_site_codes`."""
-    return integrity.unmatched_site_codes(load_tables(spark, folder))
-
-
-def sites_without_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.integrity.sites_without_readings`."""
-    return integrity.sites_without_readings(load_tables(spark, folder))
-
-
-def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.integrity.referential_integrity_report`."""
-    return integrity.referential_integrity_report(load_tables(spark, folder))
-
-
-def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.integrity.duplicate_row_report`."""
-    return integrity.duplicate_row_report(load_tables(spark, folder))
-
-
-def completion_window_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.savings.completion_window_savings`."""
-    return savings.completion_window_savings(load_tables(spark, folder))
-
-
-def savings_rollup_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.savings.savings_rollup_by_county`."""
-    return savings.savings_rollup_by_county(load_tables(spark, folder))
-
-
-def baseline_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.savings.baseline_trend_forecast`."""
-    return savings.baseline_trend_forecast(load_tables(spark, folder))
-
-
-def reported_vs_metered_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.savings.reported_vs_metered_calibration`."""
-    return savings.reported_vs_metered_calibration(load_tables(spark, folder))
-
-
-def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.text.word_count`."""
-    return text.word_count(load_tables(spark, folder))
-
-
-def line_count(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.text.line_count`."""
-    return text.line_count(load_tables(spark, folder))
-
-
-def digest_column(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.digests.digest_column`."""
-    return digests.digest_column(load_tables(spark, folder))
-
-
-def meter_report_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.reports.meter_report_daily_totals`."""
-    return reports.meter_report_daily_totals(load_tables(spark, folder))
-
-
-def xml_readings_to_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.reports.xml_readings_to_stage`."""
-    return reports.xml_readings_to_stage(load_tables(spark, folder))
-
-
-def submission_lineage_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.lineage.submission_lineage_roots`."""
-    return lineage.submission_lineage_roots(load_tables(spark, folder))
-
-
-def agency_site_components(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.lineage.agency_site_components`."""
-    return lineage.agency_site_components(load_tables(spark, folder))
-
-
-def measure_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.learning.measure_category_classifier`."""
-    return learning.measure_category_classifier(load_tables(spark, folder))
-
-
-def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.learning.reading_anomaly_scores`."""
-    return learning.reading_anomaly_scores(load_tables(spark, folder))
-
-
-def measure_category_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.savings.measure_category_savings`."""
-    return savings.measure_category_savings(load_tables(spark, folder))
-
-
-def meter_address_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.readings.meter_address_variants`."""
-    return readings.meter_address_variants(load_tables(spark, folder))
-
-
-def pre_post_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """See :func:`wattbook.plans.energy.pre_post_savings`."""
-    return energy.pre_post_savings(load_tables(spark, folder))
+def on_folder(job: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job over a table mapping as a function of the session and the tables' folder."""
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return job(load_tables(spark, folder))
+
+    return run
+
+
+funding_summary = on_folder(funding.funding_summary)
+measure_details = on_folder(measures.measure_details)
+site_master = on_folder(measures.site_master)
+stage_meter_readings = on_folder(energy.staged_readings)
+baseline_usage = on_folder(energy.baseline_usage)
+follow_up_usage = on_folder(energy.follow_up_usage)
+pre_post_usage = on_folder(energy.pre_post_usage)
+monthly_site_usage = on_folder(readings.monthly_site_usage)
+daily_site_usage = on_folder(readings.daily_site_usage)
+conflicting_readings = on_folder(readings.conflicting_readings)
+reading_quality_report = on_folder(readings.reading_quality_report)
+meter_coverage_by_fiscal_year = on_folder(readings.meter_coverage_by_fiscal_year)
+reading_gaps = on_folder(readings.reading_gaps)
+peak_interval_by_site_month = on_folder(readings.peak_interval_by_site_month)
+hourly_load_profile = on_folder(readings.hourly_load_profile)
+high_usage_hours = on_folder(readings.high_usage_hours)
+site_usage_percentiles = on_folder(readings.site_usage_percentiles)
+approx_site_usage_quantiles = on_folder(readings.approx_site_usage_quantiles)
+approx_distinct_meters_by_month = on_folder(readings.approx_distinct_meters_by_month)
+approx_heavy_usage_sites = on_folder(readings.approx_heavy_usage_sites)
+sampled_reading_audit = on_folder(readings.sampled_reading_audit)
+agency_funding_vs_allocation = on_folder(programme.agency_funding_vs_allocation)
+measure_cost_by_category_year = on_folder(programme.measure_cost_by_category_year)
+top_sites_by_measure_cost = on_folder(programme.top_sites_by_measure_cost)
+site_cost_rank_within_agency = on_folder(programme.site_cost_rank_within_agency)
+annual_report_history = on_folder(programme.annual_report_history)
+submission_status_summary = on_folder(programme.submission_status_summary)
+sites_per_assembly_district = on_folder(programme.sites_per_assembly_district)
+measure_costs_by_agency = on_folder(programme.measure_costs_by_agency)
+plan_final_kwh_change = on_folder(programme.plan_final_kwh_change)
+approved_plans_by_fiscal_year = on_folder(programme.approved_plans_by_fiscal_year)
+completion_date_validation = on_folder(integrity.completion_date_validation)
+unmatched_site_codes = on_folder(integrity.unmatched_site_codes)
+sites_without_readings = on_folder(integrity.sites_without_readings)
+referential_integrity_report = on_folder(integrity.referential_integrity_report)
+duplicate_row_report = on_folder(integrity.duplicate_row_report)
+completion_window_savings = on_folder(savings.completion_window_savings)
+savings_rollup_by_county = on_folder(savings.savings_rollup_by_county)
+baseline_trend_forecast = on_folder(savings.baseline_trend_forecast)
+reported_vs_metered_calibration = on_folder(savings.reported_vs_metered_calibration)
+word_count = on_folder(text.word_count)
+line_count = on_folder(text.line_count)
+digest_column = on_folder(digests.digest_column)
+meter_report_daily_totals = on_folder(reports.meter_report_daily_totals)
+xml_readings_to_stage = on_folder(reports.xml_readings_to_stage)
+submission_lineage_roots = on_folder(lineage.submission_lineage_roots)
+agency_site_components = on_folder(lineage.agency_site_components)
+measure_category_classifier = on_folder(learning.measure_category_classifier)
+reading_anomaly_scores = on_folder(learning.reading_anomaly_scores)
+measure_category_savings = on_folder(savings.measure_category_savings)
+meter_address_variants = on_folder(readings.meter_address_variants)
+pre_post_savings = on_folder(energy.pre_post_savings)

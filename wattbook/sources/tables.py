@@ -34,31 +34,6 @@ class Tables(dict):
         return copy
 
 
-# Tables with heavy per-row work (parsing, exploding, hashing), and the columns their scans
-# are hash-spread on when the files offer fewer splits than there are cores. Readings are
-# spread on the interval columns, a partitioning that the de-duplication and per-interval
-# steps reuse without another shuffle.
-SPREAD_KEYS = {
-    "meter_readings": ["cdscode", "streetaddress", "intervalreading_starttime"],
-    "meter_reports": ["report_file"],
-    "documents": ["doc_id"],
-    "customer": ["c_custkey"],
-}
-
-
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a scan over the default parallelism when its files yield fewer splits.
-
-    A Parquet file is split by row groups, so a few large row groups leave most cores idle
-    for the parsing and exploding that follows. Large inputs have at least as many splits
-    as cores, so this never adds a shuffle to them.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table. Programme extracts are read with their declared column types."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -66,8 +41,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if ddl is not None:
         declared = StructType.fromDDL(ddl)
         df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
-    if name in SPREAD_KEYS:
-        df = spread_small_scan(df, SPREAD_KEYS[name])
     return df
 
 
@@ -77,10 +50,3 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str] | None =
     for name in names or []:
         tables[name]
     return tables
-
-
-def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames registered under the given names (session temporary views)."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)

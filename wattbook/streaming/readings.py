@@ -11,6 +11,7 @@ is the state, and late readings simply update their month.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,16 @@ def _months_filter(months: list) -> F.Column:
     return cond
 
 
-def _rewrite_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in ``df`` (aggregates: one file per month)."""
-    df.repartition("starttimemonthly").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+def _source(checkpoint: str) -> str:
+    """Name of a stream's deliveries: batch numbers are only unique within one checkpoint folder."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _rewrite_months(df: DataFrame, path: str, months: list) -> None:
+    """Replace the given month partitions. Each also gets a row without values, so that a month
+    whose last result row is gone is replaced too; ``read_result`` leaves these rows out."""
+    marks = df.sparkSession.createDataFrame([(m,) for m in months], "starttimemonthly date")
+    df.unionByName(marks, allowMissingColumns=True).hint("rebalance", "starttimemonthly").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "starttimemonthly").parquet(path)
 
 
@@ -62,7 +70,7 @@ def stage_stream(stream: DataFrame, staged_root: str, checkpoint: str, **kw) ->
     table = StagedReadings(spark, staged_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        table.merge(batch, batch_id, _source(checkpoint))
 
     return _start(stream, handle, checkpoint, **kw)
 
@@ -74,7 +82,7 @@ def usage_stream(stream: DataFrame, staged_root: str, result_root: str, checkpoi
     column = {"day": "starttimedaily", "month": "starttimemonthly"}[bucket]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = table.merge(batch, batch_id)
+        months = table.merge(batch, batch_id, _source(checkpoint))
         if not months:
             return
         touched = table.staged().where(_months_filter(months))
@@ -83,7 +91,7 @@ def usage_stream(stream: DataFrame, staged_root: str, result_root: str, checkpoi
             result = result.withColumn("starttimemonthly", F.trunc(bucket, "month"))
         else:
             result = result.withColumn("starttimemonthly", F.col(bucket))
-        _rewrite_months(result, result_root)
+        _rewrite_months(result, result_root, months)
 
     return _start(stream, handle, checkpoint, **kw)
 
@@ -95,13 +103,13 @@ def high_usage_stream(stream: DataFrame, staged_root: str, alert_root: str, chec
     table = StagedReadings(spark, staged_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = table.merge(batch, batch_id)
+        months = table.merge(batch, batch_id, _source(checkpoint))
         if not months:
             return
-        rows = table.rows().where(_months_filter(months)).drop("batch")
+        rows = table.rows().where(_months_filter(months)).drop("source", "batch")
         alerts = reading_jobs.high_usage_hours_from(rows, threshold).withColumn(
             "starttimemonthly", F.trunc(F.to_date("hour_start"), "month"))
-        _rewrite_months(alerts, alert_root)
+        _rewrite_months(alerts, alert_root, months)
 
     return _start(stream, handle, checkpoint, **kw)
 
@@ -140,7 +148,7 @@ def late_reading_stream(stream: DataFrame, staged_root: str, report_root: str, c
                 "event_start", watermark.alias("watermark"), F.lit(batch_id).cast("bigint").alias("batch"))
             late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "batch").parquet(late_root)
-        table.merge(batch, batch_id)
+        table.merge(batch, batch_id, _source(checkpoint))
 
     return _start(stream, handle, checkpoint, **kw)
 
@@ -165,4 +173,4 @@ def late_reading_report(spark: SparkSession, report_root: str) -> DataFrame:
 def read_result(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """A result table written by the streams (the month partition column dropped)."""
     return spark.read.schema(StructType.fromDDL(ddl + ", starttimemonthly date")).parquet(root).drop(
-        "starttimemonthly")
+        "starttimemonthly").dropna("all")
