@@ -14,7 +14,6 @@ members of different clusters under the same key are compared afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 

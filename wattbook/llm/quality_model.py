@@ -9,7 +9,6 @@ on texts it has not seen makes the result a calibrated probability.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
