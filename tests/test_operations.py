@@ -7,9 +7,10 @@ import uuid
 
 import pytest
 
+from wattbook import run
 from wattbook.plans import operations as ops
 from wattbook.schemas import FLAT_TABLES
-from wattbook.sources.delimited import write_delimited
+from wattbook.sources.delimited import read_delimited, write_delimited
 from wattbook.sources.tables import load_tables
 from wattbook.sources.zones import TableStore
 
@@ -76,3 +77,44 @@ def test_publishing_twice_replaces_two_marts_and_appends_one(spark, odd, scratch
     back = spark.read.jdbc(url, "pre_post_usage", properties=DERBY)
     mart = store.read("pre_post_usage", "r1")
     assert back.select(mart.columns).exceptAll(mart).count() == 0
+
+
+def test_repeating_a_publication_appends_nothing_twice(spark, odd, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    ops.build_marts(odd, store, "r1", ["measure_details"])
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    modes, rows = {"measure_details": "append"}, store.read("measure_details", "r1").count()
+    # Stopped while loading: rows are in the load table only.
+    store.read("measure_details", "r1").limit(1).write.jdbc(url, "measure_details_load", properties=DERBY)
+    for publication, expected in (("p1", rows), ("p1", rows), ("p2", 2 * rows)):
+        ops.publish_marts(store, url, DERBY, modes, "r1", publication=publication)
+        assert ops.published_counts(spark, url, DERBY, modes).first().row_count == expected
+
+
+@pytest.mark.parametrize("name, files", [("funding_summary", 1), ("site_master", 1), ("measure_details", 10), ("pre_post_usage", 10)])
+def test_mart_job_replaces_its_table_and_exports_it(spark, data_root, scratch, name, files):
+    job = getattr(run, name)
+    job(spark, f"{data_root}/sf0.001", scratch)
+    old = spark.table(name)
+    rows = job(spark, f"{data_root}/odd", scratch)
+    assert spark.table(name).exceptAll(rows).isEmpty() and rows.exceptAll(spark.table(name)).isEmpty()
+    assert rows.exceptAll(ops.MART_JOBS[name](load_tables(spark, f"{data_root}/odd"))).isEmpty()
+    assert old.count() >= 0  # a query over the replaced version still finds its files
+    store = TableStore(spark, f"{scratch}/tables")
+    versions = store.committed_versions(name)
+    assert len(versions) == 2
+    export = spark.read.text(f"{scratch}/export/{name}/run={versions[-1]}")
+    assert len(export.inputFiles()) <= files
+    back = read_delimited(spark, f"{scratch}/export/{name}/run={versions[-1]}", rows.schema, header=False)
+    assert back.count() == rows.count()
+    if name == "site_master":
+        ids = [r.siid for r in back.collect()]
+        assert ids == sorted(ids, key=lambda i: (i is not None, i))
+
+
+def test_newest_version_is_the_last_one_committed(spark, scratch):
+    store = TableStore(spark, scratch)
+    for run_id in ("r9", "r10"):
+        store.write("numbers", spark.range(int(run_id[1:])), run_id)
+    assert store.committed_versions("numbers") == ["r9", "r10"]
+    assert store.read("numbers").count() == 10

@@ -1,5 +1,6 @@
 """Jobs as functions of (spark, folder): each reads the programme tables from ``folder``
-(``<folder>/<name>.parquet``) and returns the job's DataFrame without running it."""
+(``<folder>/<name>.parquet``). Reports return their DataFrame without running it; mart and staging
+jobs replace their table, which ``spark.table(<name>)`` then finds, and return the stored rows."""
 
 from __future__ import annotations
 
@@ -11,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.plans import (
     digests,
     energy,
-    funding,
     integrity,
     learning,
     lineage,
-    measures,
+    operations,
     programme,
     readings,
     reports,
     savings,
     text,
 )
+from wattbook.session import shared_dir
 from wattbook.sources.tables import load_tables
+from wattbook.sources.zones import TableStore, new_run_id
 
 
 def on_folder(job: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -35,13 +37,37 @@ def on_folder(job: Callable[..., DataFrame]) -> Callable[[SparkSession, str], Da
     return run
 
 
-funding_summary = on_folder(funding.funding_summary)
-measure_details = on_folder(measures.measure_details)
-site_master = on_folder(measures.site_master)
-stage_meter_readings = on_folder(energy.staged_readings)
+def mart(name: str) -> Callable[..., DataFrame]:
+    """A mart job that replaces the mart's table and exports it as tab-separated files.
+
+    Both go below ``root``, by default the cluster's shared folder."""
+
+    def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+        root = root or shared_dir(spark)
+        return operations.refresh_mart(load_tables(spark, folder), TableStore(spark, f"{root}/tables"), name, f"{root}/export")
+
+    return run
+
+
+def staging(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose rows replace the staged readings table below ``root``."""
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+        store = TableStore(spark, f"{root or shared_dir(spark)}/tables")
+        return operations.replace_staged(job(load_tables(spark, folder)), store, new_run_id())
+
+    return run
+
+
+funding_summary = mart("funding_summary")
+measure_details = mart("measure_details")
+site_master = mart("site_master")
+pre_post_usage = mart("pre_post_usage")
+stage_meter_readings = staging(energy.staged_readings)
+xml_readings_to_stage = staging(reports.xml_readings_to_stage)
 baseline_usage = on_folder(energy.baseline_usage)
 follow_up_usage = on_folder(energy.follow_up_usage)
-pre_post_usage = on_folder(energy.pre_post_usage)
 monthly_site_usage = on_folder(readings.monthly_site_usage)
 daily_site_usage = on_folder(readings.daily_site_usage)
 conflicting_readings = on_folder(readings.conflicting_readings)
@@ -79,7 +105,6 @@ word_count = on_folder(text.word_count)
 line_count = on_folder(text.line_count)
 digest_column = on_folder(digests.digest_column)
 meter_report_daily_totals = on_folder(reports.meter_report_daily_totals)
-xml_readings_to_stage = on_folder(reports.xml_readings_to_stage)
 submission_lineage_roots = on_folder(lineage.submission_lineage_roots)
 agency_site_components = on_folder(lineage.agency_site_components)
 measure_category_classifier = on_folder(learning.measure_category_classifier)

@@ -38,15 +38,17 @@ class TableStore:
         return self._fs.exists(self._Path(self.version_path(name, run_id) + "/_SUCCESS"))
 
     def committed_versions(self, name: str) -> list[str]:
+        """Run ids of the complete versions, in the order in which they were committed."""
         folder = self._Path(f"{self.root}/{name}")
         if not self._fs.exists(folder):
             return []
         runs = []
         for status in self._fs.listStatus(folder):
             child = status.getPath().getName()
-            if child.startswith("run=") and self._fs.exists(self._Path(status.getPath().toString() + "/_SUCCESS")):
-                runs.append(child[len("run="):])
-        return sorted(runs)
+            done = self._Path(status.getPath().toString() + "/_SUCCESS")
+            if child.startswith("run=") and self._fs.exists(done):
+                runs.append((self._fs.getFileStatus(done).getModificationTime(), child[len("run="):]))
+        return [run_id for _, run_id in sorted(runs)]
 
     def latest_path(self, name: str) -> str:
         runs = self.committed_versions(name)
@@ -65,6 +67,21 @@ class TableStore:
         path = self.version_path(name, run_id) if run_id else self.latest_path(name)
         return self.spark.read.parquet(path)
 
+    def name_version(self, name: str, run_id: str) -> DataFrame:
+        """Let the catalog table ``name`` stand for version ``run_id`` and return that version.
+
+        The catalog entry moves from one complete folder to the next, so ``spark.table(name)``
+        always finds a whole table and queries that still read the old version keep its files.
+        """
+        path = self.version_path(name, run_id)
+        if self.spark.catalog.tableExists(name):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet")
+        return self.read(name, run_id)
+
     def size_bytes(self, name: str, run_id: str) -> int | None:
         path = self._Path(self.version_path(name, run_id))
         if not self._fs.exists(path):
