@@ -42,6 +42,18 @@ def test_word_model_and_scores(spark):
     assert all(r.train_tokens == total and r.score < 0 for r in got)
 
 
+def test_network_learns_from_every_text(spark):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        subwords = lm.Subwords(proto := f.read())
+    pieces = [subwords.model.id_to_piece(i) for i in range(subwords.size)]
+    words = [p[1:] for p in pieces if p[0] == "\u2581" and p[1:].isascii() and p[1:].isalpha() and p.islower()][:3000]
+    docs = spark.createDataFrame([(w,) for w in words], "text string")
+    model = lm.train_attention(docs, lm.word_counts(docs), proto)
+    start = np.random.default_rng(lm.SEED).normal(0, 0.3, (lm.EMBEDDED + 2, lm.WIDTH)).astype(np.float32)
+    met = np.unique(model.row[subwords.of_texts(pa.array(words))[0]])
+    assert len(met) > 2500 and (model.weights["embedding"][met] != start[met]).any(1).all()
+
+
 def test_slopes_and_single_scoring():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         subwords = lm.Subwords(f.read())

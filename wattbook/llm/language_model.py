@@ -1,8 +1,9 @@
 """Language-model scores of whole texts, from self-attention and a smoothed word model.
 
 The network is a causal self-attention model over subword ids. It predicts the class of the next
-subword; how often a subword occurs within its class is counted on all training texts. Texts are
-scored in overlapping windows: every token is predicted once, from the tokens before it in its
+subword; how often a subword occurs within its class is counted on all training texts. Its weights
+are fitted on all of them too: tasks learn from their own texts side by side, and after every round
+their weights are averaged. Texts are scored in overlapping windows: every token is predicted once, from the tokens before it in its
 window, and windows of many texts go through the network together. Each word's probability is then
 mixed with its smoothed share in the corpus, which the network is too small to remember.
 
@@ -13,20 +14,25 @@ share of the corpus are few by definition and are broadcast; the others are join
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.words import join_ids, slices, split_words
 from wattbook.session import stored
 
-#: Texts that the network's weights are fitted on at most, and windows taken from each.
-MAX_TRAINING_TEXTS = 2_000
-WINDOWS_PER_TEXT = 8
+#: Rounds of fitting, after each of which the weights of all tasks are averaged.
+ROUNDS = 4
+#: Larger corpora are spread over the rounds, so that every text is learned from once; smaller ones
+#: are learned from in several rounds.
+TOKENS_PER_ROUND = 5_000_000
+RATE = 1e-2
+#: Windows per step of fitting.
+STEP = 256
 #: Tokens predicted per window, and tokens before them that it can also see.
 NEW_TOKENS, CONTEXT = 24, 8
 WIDTH, CLASSES, EMBEDDED = 16, 64, 4096
@@ -121,17 +127,19 @@ def word_scores(tokens: np.ndarray, sizes: np.ndarray, begins: np.ndarray) -> tu
 MASK = (np.arange(CONTEXT + NEW_TOKENS) <= np.arange(NEW_TOKENS)[:, None] + CONTEXT).astype(np.float32)
 
 
-def subword_classes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Group subwords that follow similar subwords: k-means on their predecessors' frequencies."""
+#: Frequent subwords that are told apart as predecessors when subwords are grouped.
+COMMON = 256
+
+
+def subword_classes(table: np.ndarray) -> np.ndarray:
+    """Group embedding rows that follow similar subwords: k-means on their predecessors' frequencies.
+
+    ``table`` counts the predecessors (``COMMON`` and all others) of every row. Rare subwords share
+    the last row and form a class with those that never occur."""
     rng = np.random.default_rng(SEED)
-    order = np.argsort(-counts, kind="stable")[:EMBEDDED]
-    place = np.full(len(counts), len(order))
-    place[order] = np.arange(len(order))
-    common = 256
-    before, after = np.minimum(place[ids[:-1]], common), place[ids[1:]]
-    table = np.bincount(after * (common + 1) + before, minlength=(len(order) + 1) * (common + 1)).reshape(len(order) + 1, -1).astype(np.float32)
-    points = np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1))
-    centres, weight = points[:CLASSES - 1].copy(), table.sum(1)
+    weight = table.sum(1)
+    points = np.sqrt(table / np.maximum(weight, 1)[:, None]).astype(np.float32)
+    centres = points[:CLASSES - 1].copy()
     for _ in range(12):
         near = np.argmax(points @ centres.T - (centres ** 2).sum(1) / 2, 1)
         for c in range(len(centres)):
@@ -140,70 +148,137 @@ def subword_classes(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
                 centres[c] = np.average(points[members], axis=0, weights=weight[members])
             else:
                 centres[c] = points[rng.integers(len(points))]
-    found = np.full(len(counts), CLASSES - 1)
-    found[order] = np.where(weight[:-1] > 0, near[:-1], CLASSES - 1)
-    return found
+    near[(weight == 0) | (np.arange(len(near)) == EMBEDDED - 1)] = CLASSES - 1
+    return near
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, end_id: int, epochs: int = 4, rate: float = 5e-3) -> AttentionModel:
-    """Fit the network on ``(ids, begins)`` of sample texts; ``counts`` are those of the corpus."""
-    rng = np.random.default_rng(SEED)
-    ids, begins = texts
-    smooth = counts + SMOOTHING
-    class_of = subword_classes(ids, counts) if len(ids) > 1 else np.zeros(len(counts), np.int64)
+def embedding_rows(counts: np.ndarray) -> np.ndarray:
+    """Embedding row of every subword id: one each for the most frequent, the last for all others."""
     row = np.full(len(counts), EMBEDDED - 1)
     row[np.argsort(-counts, kind="stable")[:EMBEDDED - 1]] = np.arange(min(len(counts), EMBEDDED - 1))
+    return row
+
+
+def followers(row: np.ndarray, ids: np.ndarray, begins: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of embedding rows that follow each other in the texts, and their numbers.
+
+    The start of a text comes before its first subword, and its end after the last one."""
+    number = np.arange(len(begins) - 1)
+    after = np.full(len(ids) + len(number), row[end_id])
+    is_id = np.ones(len(after), bool)
+    is_id[begins[1:] + number] = False
+    after[is_id] = row[ids]
+    before = np.roll(after, 1)
+    before[begins[:-1] + number] = EMBEDDED + 1
+    pairs, n = np.unique(before * EMBEDDED + after, return_counts=True)
+    return pairs // EMBEDDED, pairs % EMBEDDED, n
+
+
+def new_model(counts: np.ndarray, row: np.ndarray, class_of_row: np.ndarray, direct: np.ndarray) -> AttentionModel:
+    """A network to be fitted. ``counts`` are those of all subwords, and ``direct`` counts the
+    classes that follow each embedding row."""
+    rng = np.random.default_rng(SEED)
+    class_of, smooth = class_of_row[row], counts + SMOOTHING
     in_class = np.bincount(class_of, smooth, CLASSES)
-    model = AttentionModel(row, class_of, np.log10(smooth / in_class[class_of]))
     small = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    model.weights = w = {"embedding": small(EMBEDDED + 2, WIDTH), "match": small(WIDTH, WIDTH) / 4,
-                         "place": np.zeros(MASK.shape, np.float32), "context": small(WIDTH, CLASSES) / 4}
-    rows, targets, text = model.windows(ids, begins, end_id)
     # The table of what follows a subword directly starts from its logarithmic frequencies.
-    pairs = rows[:, CONTEXT:] * CLASSES + class_of[np.maximum(targets, 0)]
-    pairs = np.bincount(pairs[targets >= 0], minlength=(EMBEDDED + 2) * CLASSES).reshape(-1, CLASSES)
-    prior = in_class / in_class.sum()
-    w["direct"] = np.log((pairs + 5 * prior) / (pairs.sum(1, keepdims=True) + 5)).astype(np.float32)
-    order = rng.permutation(len(rows))
-    rank = np.argsort(np.argsort(text[order], kind="stable"), kind="stable") - np.searchsorted(np.sort(text), text[order])
-    chosen = order[rank < WINDOWS_PER_TEXT]  # as many windows of each text, at random places
-    first, second, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-    steps = epochs * -(-len(chosen) // 64)
-    for _ in range(epochs):
-        rng.shuffle(chosen)
-        for at in range(0, len(chosen), 64):
-            batch = chosen[at:at + 64]
-            slopes = gradient(model, rows[batch], targets[batch])
-            step += 1
-            for k, g in slopes.items():  # Adam, with a rate that falls to a tenth
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                pace = rate * (1 - 0.9 * step / steps)
-                w[k] -= pace * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
+    prior = (in_class + SMOOTHING) / (in_class + SMOOTHING).sum()
+    return AttentionModel(row, class_of, np.log10(smooth / in_class[class_of]), {
+        "embedding": small(EMBEDDED + 2, WIDTH), "match": small(WIDTH, WIDTH) / 4,
+        "place": np.zeros(MASK.shape, np.float32), "context": small(WIDTH, CLASSES) / 4,
+        "direct": np.log((direct + 5 * prior) / (direct.sum(1, keepdims=True) + 5)).astype(np.float32)})
+
+
+class Learner:
+    """Fits its own copy of a network's weights to the texts it is given, with Adam."""
+
+    def __init__(self, model: AttentionModel, rate: float):
+        self.model, self.rate, self.step = replace(model, weights={k: v.copy() for k, v in model.weights.items()}), rate, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+        self.seen = np.zeros(EMBEDDED + 2)  # how often each embedding row was learned from
+        self.rng = np.random.default_rng(SEED)
+
+    def learn(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> None:
+        """Go once through all windows of the texts, in random order."""
+        rows, targets, _ = self.model.windows(ids, begins, end_id)
+        self.seen += np.bincount(rows[:, CONTEXT:][targets >= 0], minlength=len(self.seen))
+        order = self.rng.permutation(len(rows))
+        for at in range(0, len(order), STEP):
+            batch = order[at:at + STEP]
+            self.step += 1
+            pace, spread = self.rate / (1 - 0.9 ** self.step), 1 / (1 - 0.99 ** self.step)
+            for k, g in gradient(self.model, rows[batch], targets[batch]).items():
+                first, second = self.first[k], self.second[k]
+                first *= 0.9
+                first += 0.1 * g
+                second *= 0.99
+                g *= g
+                g *= 0.01
+                second += g
+                np.sqrt(np.multiply(second, spread, out=g), out=g)
+                g += 1e-8
+                np.divide(first, g, out=g)
+                g *= pace
+                self.model.weights[k] -= g
+
+    def shares(self) -> dict[str, np.ndarray]:
+        """What each row of the weights counts for when they are averaged with those of others."""
+        return {k: self.seen if len(v) == len(self.seen) else np.full(len(v), self.seen.sum()) for k, v in self.model.weights.items()}
+
+
+def fit(texts: tuple[np.ndarray, np.ndarray], counts: np.ndarray, end_id: int, epochs: int = ROUNDS, rate: float = RATE) -> AttentionModel:
+    """Fit the network on texts in memory, given as ``(ids, begins)``; ``counts`` are those of the corpus."""
+    row = embedding_rows(counts)
+    before, after, n = followers(row, *texts, end_id)
+    class_of_row = subword_classes(table_of(np.minimum(before, COMMON), after, n, COMMON + 1, EMBEDDED).T)
+    model = new_model(counts, row, class_of_row, table_of(before, class_of_row[after], n, EMBEDDED + 2, CLASSES))
+    for epoch in range(epochs):
+        learner = Learner(model, falling(rate, epoch, epochs))
+        learner.learn(*texts, end_id)
+        model = learner.model
     return model
 
 
+def falling(rate: float, number: int, rounds: int) -> float:
+    """The learning rate of a round; the last one has a tenth of the first."""
+    return rate * (1 - 0.9 * number / max(1, rounds - 1))
+
+
+def table_of(row: np.ndarray, column: np.ndarray, n: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    return np.bincount(row * columns + column, n, rows * columns).reshape(rows, columns)
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sum of the vectors in ``values`` for each of ``count`` rows."""
+    order = np.argsort(rows, axis=None, kind="stable")
+    ordered = rows.ravel()[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    result = np.zeros((count, values.shape[-1]), values.dtype)
+    result[ordered[first]] = np.add.reduceat(values.reshape(len(order), -1)[order], first, axis=0)
+    return result
+
+
 def gradient(model: AttentionModel, rows: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean cross-entropy of the next subword's class."""
     w = model.weights
-    x, query, mixed, attention, context, logits = model.forward(rows)
-    wrong = np.exp(logits - logits.max(2, keepdims=True))
-    wrong /= wrong.sum(2, keepdims=True)
-    np.put_along_axis(wrong, (c := model.class_of[np.maximum(targets, 0)][:, :, None]), np.take_along_axis(wrong, c, 2) - 1, 2)
-    wrong *= (targets >= 0)[:, :, None] / max(1, (targets >= 0).sum())
+    x, query, mixed, attention, context, wrong = model.forward(rows)
     flat = lambda a: a.reshape(-1, a.shape[2])
+    each, known = flat(wrong), targets.ravel() >= 0
+    np.exp(np.minimum(each, 80, out=each), out=each)
+    each /= each.sum(1, keepdims=True)
+    each[np.arange(len(each)), model.class_of[np.maximum(targets.ravel(), 0)]] -= 1
+    each *= (known / max(1, known.sum())).astype(each.dtype)[:, None]
     to_context = wrong @ w["context"].T
-    to_attention = to_context @ x.transpose(0, 2, 1)
-    to_score = attention * (to_attention - (attention * to_attention).sum(2, keepdims=True))
+    to_score = to_context @ x.transpose(0, 2, 1)
+    to_score -= (to_context * context).sum(2, keepdims=True)
+    to_score *= attention
     to_mixed = to_score @ x
-    to_x = attention.transpose(0, 2, 1) @ to_context + to_score.transpose(0, 2, 1) @ mixed
+    to_x = attention.transpose(0, 2, 1) @ to_context
+    to_x += to_score.transpose(0, 2, 1) @ mixed
     to_x[:, CONTEXT:] += to_mixed @ w["match"].T
-    embedding = np.zeros_like(w["embedding"])
-    np.add.at(embedding, rows, to_x)
-    direct = np.zeros_like(w["direct"])
-    np.add.at(direct, rows[:, CONTEXT:], wrong)
-    return {"embedding": embedding, "match": flat(query).T @ flat(to_mixed), "direct": direct,
-            "place": to_score.sum(0), "context": flat(context).T @ flat(wrong)}
+    return {"embedding": sums_by_row(rows, to_x, len(w["embedding"])), "match": flat(query).T @ flat(to_mixed),
+            "direct": sums_by_row(rows[:, CONTEXT:], wrong, len(w["direct"])),
+            "place": to_score.sum(0), "context": flat(context).T @ each}
 
 
 class Subwords:
@@ -256,12 +331,75 @@ def subword_counts(counts: DataFrame, proto: bytes) -> np.ndarray:
     return result
 
 
-def train_attention(docs: DataFrame, counts: DataFrame, proto: bytes, text: str = "text", max_texts: int = MAX_TRAINING_TEXTS) -> AttentionModel:
-    """Fit the network on at most ``max_texts`` texts chosen by hash; counts cover all texts."""
-    key = F.xxhash64(text)
-    rows = docs.select(text, key.alias("key")).where(F.col(text).isNotNull()).orderBy("key").limit(max_texts).select(text).toArrow()
-    subwords = Subwords(proto)
-    return fit(subwords.of_texts(pa.array(rows[text].to_pylist(), pa.string())), subword_counts(counts, proto), subwords.end_id)
+def followers_in_corpus(docs: DataFrame, row: np.ndarray, proto: bytes, text: str = "text") -> DataFrame:
+    """``before, after, n``: how often embedding rows follow each other in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(proto)
+        for batch in batches:
+            for part in slices(batch.column(0), 1 << 20):
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in followers(row, *subwords.of_texts(part), subwords.end_id)], ["before", "after", "n"])
+
+    return docs.select(text).mapInArrow(count, "before bigint, after bigint, n bigint").groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+def collected_table(pairs: DataFrame, row: Column, column: Column, rows: int, columns: int) -> np.ndarray:
+    """The sums of ``n`` by two numbers as a table of fixed size."""
+    found = pairs.groupBy(row.alias("row"), column.alias("column")).agg(F.sum("n").alias("n")).toArrow()
+    return table_of(*(found[c].to_numpy() for c in ("row", "column", "n")), rows, columns)
+
+
+WEIGHTS = "name string, start bigint, shares binary, weights binary"
+
+
+def learned_together(docs: DataFrame, model: AttentionModel, rate: float, proto: bytes, text: str = "text") -> AttentionModel:
+    """One round: every task learns from all of its texts, and the weights are averaged.
+
+    A row of the embedding counts as often as a task has met it, so that what few tasks have
+    learned about a rare subword is not lost among those that never saw it."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, learner = Subwords(proto), Learner(shared.value, rate)
+        for batch in batches:
+            for part in slices(batch.column(0), 1 << 20):
+                learner.learn(*subwords.of_texts(part), subwords.end_id)
+        for name, share in learner.shares().items() if learner.step else ():
+            weighted = learner.model.weights[name] * share[:, None]
+            for at in range(0, len(share), 256):
+                yield pa.record_batch([[name], [at], [share[at:at + 256].tobytes()], [weighted[at:at + 256].astype(np.float32).tobytes()]],
+                                      ["name", "start", "shares", "weights"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = lambda column, kind: sum(np.frombuffer(v, kind).astype(np.float64) for v in parts[column].to_pylist())
+        shares = total("shares", np.float64)
+        mean = total("weights", np.float32).reshape(len(shares), -1) / np.maximum(shares, 1)[:, None]
+        return pa.table([parts["name"][:1], parts["start"][:1], [shares.tobytes()], [mean.astype(np.float32).tobytes()]], ["name", "start", "shares", "weights"])
+
+    weights = {k: v.copy() for k, v in model.weights.items()}
+    for part in docs.select(text).mapInArrow(learn, WEIGHTS).groupBy("name", "start").applyInArrow(add, WEIGHTS).collect():
+        met = np.flatnonzero(np.frombuffer(part.shares))
+        weights[part.name][part.start + met] = np.frombuffer(part.weights, np.float32).reshape(-1, weights[part.name].shape[1])[met]
+    shared.unpersist()
+    return replace(model, weights=weights)
+
+
+def train_attention(docs: DataFrame, counts: DataFrame, proto: bytes, text: str = "text") -> AttentionModel:
+    """Fit the network on all texts; ``counts`` are their word counts."""
+    spark, subword_n = docs.sparkSession, subword_counts(counts, proto)
+    row = embedding_rows(subword_n)
+    pairs = stored(followers_in_corpus(docs, row, proto, text))
+    before = F.least("before", F.lit(COMMON))
+    class_of_row = subword_classes(collected_table(pairs, F.col("after"), before, EMBEDDED, COMMON + 1))
+    classes = spark.createDataFrame(pa.table({"after": np.arange(EMBEDDED), "class": class_of_row}))
+    direct = collected_table(pairs.join(F.broadcast(classes), "after"), F.col("before"), F.col("class"), EMBEDDED + 2, CLASSES)
+    model = new_model(subword_n, row, class_of_row, direct)
+    # One task per core: the fewer tasks, the more each learns before the weights are averaged.
+    numbered = docs.select(text).coalesce(spark.sparkContext.defaultParallelism).withColumn("number", F.monotonically_increasing_id())
+    parts = int(min(ROUNDS, max(1, subword_n.sum() // TOKENS_PER_ROUND)))
+    for number in range(ROUNDS):
+        model = learned_together(numbered.where(F.col("number") % parts == number % parts), model, falling(RATE, number, ROUNDS), proto, text)
+    return model
 
 
 SCORED = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<struct<word:string,network:double>>>"
