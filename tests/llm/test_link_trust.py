@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wattbook.llm.link_trust import spread, with_url_verdict
+from wattbook.llm.link_trust import Rule, spread, with_url_verdict
 
 
 def test_rules_and_spread_verdicts(spark):
@@ -21,6 +21,13 @@ def test_rules_and_spread_verdicts(spark):
     assert found[10][2:] == (None, "block")
 
 
+def test_distrust_does_not_depend_on_other_linking_hosts(spark):
+    spam, fine = '<a href="http://spam.net/">', "".join(f'<a href="http://fine{i}.com/">' for i in range(3))
+    pages = [(f"http://farm{i}.com/", spam) for i in range(20)] + [("http://mostly-fine.com/", spam + fine), ("http://spam.net/", None)]
+    got = with_url_verdict(spark.createDataFrame(pages, "url string, html string"), [Rule("block", "spam.net", "/")]).collect()
+    assert {r.host for r in got if r.verdict == "allow"} == {"mostly-fine.com"}
+
+
 def test_scores_match_power_iteration(spark):
     links, seeds = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2)], [1.0, 0.0, 0.5, 0.0]
     score = list(seeds)
