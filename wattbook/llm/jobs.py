@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattbook.llm.centroid_clusters import centroid_clusters
+from wattbook.llm.collocations import top_collocations
 from wattbook.llm.decontamination import with_benchmark_hits
+from wattbook.llm.jaccard_join import jaccard_groups
 from wattbook.llm.language_model import with_language_scores
 from wattbook.llm.link_trust import with_url_verdict
 from wattbook.llm.main_text import with_main_text
@@ -97,3 +100,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
     scored = with_language_scores(docs.withColumn("held_out", held_out), docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles of every document and the component that its links to similar ones lead to."""
+    return jaccard_groups(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of each language with their counts and scores."""
+    return top_collocations(table(spark, folder, "documents").select("lang", "text"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with the inertia of cluster and whole."""
+    return centroid_clusters(table(spark, folder, "embeddings").select("vec_id", "embedding"))
