@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.llm.bit_table import bit_table, in_table
 from wattbook.llm.words import WordPlaces, slices, stirred, word_places
 from wattbook.session import stored
 
@@ -36,8 +37,6 @@ COVERED_PERCENT = 80
 TOP = 2000
 SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
-#: Bits of the table of frequent phrases; a bit that two phrases share only costs time.
-TABLE_BITS = 1 << 26
 #: Phrases in one broadcast trie.
 TRIE_PHRASES = 1 << 20
 SYMBOL_BITS = 8
@@ -87,31 +86,21 @@ def chained(found: WordPlaces, seed: np.uint64, words: int) -> np.ndarray:
     return stirred(value)
 
 
-def bit_table(frequent: DataFrame) -> np.ndarray:
-    """The bits that frequent phrases have in a table of fixed size."""
+def phrase_table(frequent: DataFrame) -> np.ndarray:
+    """The bit table of frequent phrases."""
 
     def place(languages: pa.Array, phrases: pa.Array) -> pa.Array:
-        found, result = word_places(phrases, b"", SPACES), np.zeros(len(phrases), np.int64)
+        found, result = word_places(phrases, b"", SPACES), np.zeros(len(phrases), np.uint64)
         sizes, seeds = np.diff(found.begins), np.array([language_seed(x) for x in languages.to_pylist()], np.uint64)
         for words in np.unique(sizes):
             rows = np.flatnonzero(sizes == words)
             value = seeds[rows]
             for k in range(words):
                 value = stirred(value) + found.hashes[found.begins[rows] + k]
-            result[rows] = stirred(value) % TABLE_BITS
-        return pa.array(result + 1)  # Spark numbers bits from 1
+            result[rows] = stirred(value)
+        return pa.array(result.view(np.int64))
 
-    placed = frequent.select(F.arrow_udf(place, "bigint")("lang", "phrase").alias("bit"))
-    parts = placed.groupBy(F.expr("bitmap_bucket_number(bit)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for row in parts.collect():  # at most TABLE_BITS bits in all
-        table[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return table
-
-
-def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = hashes % TABLE_BITS
-    return table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 > 0
+    return bit_table(frequent.select(F.arrow_udf(place, "bigint")("lang", "phrase")))
 
 
 def candidate_places(found: WordPlaces, seed: np.uint64, words: int, table: np.ndarray) -> np.ndarray:
@@ -281,10 +270,10 @@ def top_collocations(docs: DataFrame, lang: str = "lang", text: str = "text", mi
     texts = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     words = stored(word_counts(texts))
     longer, frequent = [], words.where(F.col("n") >= min_count)
-    table = bit_table(frequent)
+    table = phrase_table(frequent)
     for size in range(2, MAX_WORDS + 1):
         longer.append(stored(candidates(texts, size, table, min_count)))
-        table = table | bit_table(longer[-1])
+        table = table | phrase_table(longer[-1])
     counted = stored(phrase_counts(texts, reduce(DataFrame.unionByName, longer), trie_phrases).withColumn("words", F.split("phrase", " ")))
     best = scored(counted.withColumnRenamed("n", "a"), frequent.unionByName(counted.drop("words")))
 

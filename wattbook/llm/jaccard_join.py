@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.llm.bit_table import possibly_in
 from wattbook.llm.words import slices, stirred, word_places
 from wattbook.operators.graph import connected_components
 from wattbook.session import stored
@@ -130,7 +131,7 @@ def with_bag(docs: DataFrame, text: str, size: int) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                                              ["node", "n", "shingles", "bag"])
 
-    return docs.withColumn("whole", F.arrow_udf(describe, "struct<node:bigint,n:bigint,shingles:binary,bag:binary>")(text))
+    return docs.withColumn("whole", F.arrow_udf(describe, "struct<node:bigint,n:bigint,shingles:binary,bag:binary>").asNondeterministic()(text))
 
 
 def bag_distances(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
@@ -261,13 +262,14 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     keyed = with_set(texts, rarity(texts, "body", shingle), "body", shingle, min_percent).select(
         "id", F.xxhash64("body").alias("body_key"), "sets.*")
     sets = stored(keyed)
-    distinct = sets.where("n > 0").select("node", "keys", "body_key").dropDuplicates(["node"])
-    keys = stored(distinct.select("node", "body_key", F.posexplode("keys").alias("at", "region")))
-    shared = keys.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
-    met = stored(keys.join(shared, "region"))
-    wanted = met.select("node", "body_key").distinct()
-    bodies = with_bag(texts.withColumn("body_key", F.xxhash64("body")).join(wanted, "body_key"), "body", shingle)
-    whole = stored(bodies.where("whole.node = node").select("whole.*").dropDuplicates(["node"]))
+    distinct = stored(sets.where("n > 0").select("node", "keys", "body_key").dropDuplicates(["node"]))
+    keys = distinct.select("node", F.posexplode("keys").alias("at", "region"))
+    shared = stored(keys.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region"))
+    met = stored(keys.where(possibly_in(shared, "region")).join(shared, "region"))
+    wanted = stored(distinct.select("node", "body_key").join(met.select("node").distinct(), "node"))
+    bodies = texts.withColumn("body_key", F.xxhash64("body")).select("body_key", "body").where(
+        possibly_in(wanted.select("body_key"), "body_key")).dropDuplicates(["body_key"]).join(wanted, "body_key")
+    whole = stored(with_bag(bodies, "body", shingle).where("whole.node = node").select("whole.*"))
     found = linked_sets(met.select("region", "node", "at"), JaccardSpace(whole, min_percent))
     grouped = sets.join(found, "node", "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component"))
