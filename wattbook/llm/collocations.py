@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.bit_table import bit_table, in_table
-from wattbook.llm.words import WordPlaces, slices, stirred, word_places
+from wattbook.llm.words import PLACE_BYTES, WordPlaces, slices, stirred, word_places
 from wattbook.session import stored
 
 SEPARATORS = b".,;:!?\n\v\f\r"
@@ -48,7 +48,7 @@ def language_slices(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     """Texts of one language at a time, in parts of limited size."""
     languages = pc.fill_null(batch.column(0), UNKNOWN_LANGUAGE)
     for language in pc.unique(languages).to_pylist():
-        for part in slices(batch.column(1).filter(pc.equal(languages, language))):
+        for part in slices(batch.column(1).filter(pc.equal(languages, language)), PLACE_BYTES):
             yield language, part
 
 

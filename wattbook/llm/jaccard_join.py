@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.bit_table import possibly_in
-from wattbook.llm.words import slices, stirred, word_places
+from wattbook.llm.words import PLACE_BYTES, slices, stirred, word_places
 from wattbook.operators.graph import connected_components
 from wattbook.session import stored
 
@@ -74,7 +74,7 @@ def rarity(docs: DataFrame, text: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_CLASSES, np.int64)
         for batch in batches:
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), PLACE_BYTES):
                 total += np.bincount((shingle_sets(part, size)[0] % RARITY_CLASSES).astype(np.int64), minlength=RARITY_CLASSES)
         used = np.flatnonzero(total)
         yield pa.record_batch([pa.array(used), pa.array(total[used])], ["class", "n"])
@@ -99,7 +99,7 @@ def with_set(docs: DataFrame, order: np.ndarray, text: str, size: int, min_perce
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             nodes, sizes, keys, ends = [], [], [], [0]
-            for part in slices(batch):
+            for part in slices(batch, PLACE_BYTES):
                 values, begins = shingle_sets(part, size)
                 rank = shared.value[(values % RARITY_CLASSES).astype(np.int64)]
                 for start, stop in zip(begins[:-1].tolist(), begins[1:].tolist()):
@@ -121,7 +121,7 @@ def with_bag(docs: DataFrame, text: str, size: int) -> DataFrame:
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
-            for part in slices(batch):
+            for part in slices(batch, PLACE_BYTES):
                 values, begins = shingle_sets(part, size)
                 for start, stop in zip(begins[:-1], begins[1:]):
                     own = values[start:stop]
@@ -157,21 +157,23 @@ class JaccardSpace:
     def __init__(self, sets: DataFrame, min_percent: int):
         self.sets, self.min_percent, self.radius = sets, min_percent, 1 - min_percent / 100
 
-    def _both(self, pairs: DataFrame, column: str) -> DataFrame:
+    def _both(self, pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(self.sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"{column}_{side}")), side)
+            pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"{column}_{side}")), side)
         return pairs
 
     def distances(self, pairs: DataFrame) -> DataFrame:
         """``a, b, distance`` between the bags of distinct pairs."""
         measure = F.arrow_udf(bag_distances, "double")
-        return self._both(pairs, "bag").select("a", "b", measure("bag_a", "bag_b", "n_a", "n_b").alias("distance"))
+        return self._both(pairs, self.sets, "bag").select("a", "b", measure("bag_a", "bag_b", "n_a", "n_b").alias("distance"))
 
     def links(self, measured: DataFrame) -> DataFrame:
         """``a, b`` of the measured pairs whose sets lie within the radius."""
-        near = measured.where(F.col("distance") <= self.radius + SLACK).select("a", "b")
+        near = stored(measured.where(F.col("distance") <= self.radius + SLACK).select("a", "b"))
+        # Whole sets are large, so only those of the pairs are shuffled.
+        met = self.sets.where(possibly_in(near.select(F.explode(F.array("a", "b"))), "node"))
         common = F.arrow_udf(common_shingles, "bigint").asNondeterministic()  # counted once for each pair
-        counted = self._both(near, "shingles").select("a", "b", "n_a", "n_b", common("shingles_a", "shingles_b").alias("both"))
+        counted = self._both(near, met, "shingles").select("a", "b", "n_a", "n_b", common("shingles_a", "shingles_b").alias("both"))
         return counted.where(F.expr(f"100 * both >= {self.min_percent} * (n_a + n_b - both)")).select("a", "b")
 
 
