@@ -15,12 +15,17 @@ from wattbook.plans import (
     integrity,
     learning,
     lineage,
+    load_shapes,
     operations,
+    peers,
     programme,
     readings,
+    release,
     reports,
     savings,
+    schools,
     text,
+    timeliness,
 )
 from wattbook.session import shared_dir
 from wattbook.sources.tables import load_tables
@@ -112,3 +117,13 @@ reading_anomaly_scores = on_folder(learning.reading_anomaly_scores)
 measure_category_savings = on_folder(savings.measure_category_savings)
 meter_address_variants = on_folder(readings.meter_address_variants)
 pre_post_savings = on_folder(energy.pre_post_savings)
+site_school_matches = on_folder(schools.site_school_matches)
+peer_adjusted_savings = on_folder(peers.peer_adjusted_savings)
+agency_reporting_timeliness = on_folder(timeliness.agency_reporting_timeliness)
+load_shape_clusters = on_folder(load_shapes.load_shape_clusters)
+
+
+def mart_release_checks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace all marts below ``root`` and check their tables before they are published."""
+    operations.build_marts(load_tables(spark, folder), TableStore(spark, f"{root or shared_dir(spark)}/tables"), new_run_id())
+    return release.mart_release_checks(spark)

@@ -48,12 +48,13 @@ INPUT_DDL = {
         "intervalblockday array<struct<intervalreadings: array<struct<intervalreading_starttime: string, "
         "intervalreading_energyusage: string>>>>"
     ),
+    "status_changes": "changeid bigint, phase string, submissionid bigint, statusid bigint, changedon string",
     "selection_types": "selectionid bigint, selectiondescription string",
     "technology_summary": "selectiondescription string, visualization_measure_category string",
 }
 
 # The extracts that exist as flat tables and can travel through tab-separated files.
-FLAT_TABLES = [name for name in INPUT_DDL if name != "meter_reports"]
+FLAT_TABLES = [name for name in INPUT_DDL if name not in ("meter_reports", "status_changes")]
 
 STAGED_READINGS_DDL = (
     "cdscode string, streetaddress string, starttimedaily date, starttimemonthly date, "
@@ -203,6 +204,16 @@ OUTPUT_DDL = {
         "cdscode string, address string, variants bigint, first_variant string, last_variant string, "
         "readings bigint"
     ),
+    "site_school_matches": "siid bigint, cds_code string, matched_by string, distance int",
+    "peer_adjusted_savings": (
+        "cdscode bigint, completion_day date, before_kwh double, after_kwh double, peer_before_kwh double, "
+        "peer_after_kwh double, adjusted_saving_pct double"
+    ),
+    "agency_reporting_timeliness": (
+        "leacdscode string, plans bigint, silent_plans bigint, first_annual_days double, annual_gap_days double, "
+        "final_days double"
+    ),
+    "load_shape_clusters": "cdscode bigint, cluster int, distance double",
     "pre_post_savings": (
         "cdscode bigint, pre_peps decimal(18,3), post_peps decimal(18,3), pre_imd decimal(38,3), post_imd "
         "decimal(38,3), metered_saving decimal(38,3), metered_saving_pct double, reported_saving "

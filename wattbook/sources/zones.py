@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,11 +57,11 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.version_path(name, runs[-1])
 
-    def write(self, name: str, df: DataFrame, run_id: str) -> str:
+    def write(self, name: str, df: DataFrame, run_id: str, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as version ``run_id`` of ``name`` (replacing only an uncommitted attempt
         of that same version) and return its folder."""
         path = self.version_path(name, run_id)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return path
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
