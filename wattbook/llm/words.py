@@ -65,7 +65,7 @@ def join_ids(vocabulary: list[bytes], at: np.ndarray, begins: np.ndarray) -> tup
 
 
 #: Bytes of text whose words are placed together; this takes some thirty times as much memory.
-PLACE_BYTES = 2 << 20
+PLACE_BYTES = 1 << 20
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Random values of bytes and an odd base, for hashes of words as polynomials of their bytes.
