@@ -13,11 +13,13 @@ from wattbook.plans import (
     integrity,
     lineage,
     measures,
+    peers,
     programme,
     readings,
     reports,
     savings,
     text,
+    timeliness,
 )
 from wattbook.sources.tables import load_tables
 
@@ -75,6 +77,8 @@ CASES = [
     ("pre_post_savings", energy.pre_post_savings, energy.PRE_POST_SAVINGS_SQL),
     ("agency_site_components", lineage.agency_site_components, lineage.AGENCY_SITE_COMPONENTS_SQL),
     ("measure_category_savings", savings.measure_category_savings, savings.MEASURE_CATEGORY_SAVINGS_SQL),
+    ("peer_adjusted_savings", peers.peer_adjusted_savings, peers.PEER_ADJUSTED_SAVINGS_SQL),
+    ("agency_reporting_timeliness", timeliness.agency_reporting_timeliness, timeliness.AGENCY_REPORTING_TIMELINESS_SQL),
     ("meter_address_variants", readings.meter_address_variants, readings.METER_ADDRESS_VARIANTS_SQL),
 ]
 
