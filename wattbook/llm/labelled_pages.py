@@ -43,4 +43,11 @@ should be thinned over several winters.</p></div><form class="newsletter"><p>Lea
 <div><p>Sleeping cars were taken out of service ten years ago because too few people used them.</p></div><figure><figcaption>A sleeping car of the
 old kind</figcaption></figure></div><div class="menu"><ul><li><a href="/t">Timetable</a></li><li><a href="/m">Map</a></li></ul></div>
 <div role="complementary" class="widget"><p>Weather today: sunny with some clouds in the afternoon.</p></div><footer><p>Imprint</p></footer></body></html>""",
+    """<html><body><nav><a href="/">Index</a></nav><h1 data-main="1">Salt from the sea</h1><p data-main="1">Shallow basins are filled in
+spring, and by late summer the sun has left a white crust behind.</p><p data-main="1">It is raked by hand.</p><aside><p>More than forty
+families once lived from salt along this coast, and a museum tells their story.</p><p>It is open on every day of the week but Monday,
+and children may enter without a ticket.</p></aside><footer><p>Written by people who like the sea, for everybody else who does.</p></footer></body></html>""",
+    """<html><body><div><a href="/">Start</a> <a href="/maps">Maps of all walks</a> <a href="/huts">Huts and places to sleep</a></div><div data-main="1">
+<h1>Over the pass</h1><p>The path leaves the village behind the mill and climbs through a forest of larches for two hours.</p><p>Take water.</p>
+</div><div><a href="/older">Older walks in these mountains</a></div><div>Printed with care</div></body></html>""",
 ]

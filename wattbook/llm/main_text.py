@@ -1,11 +1,12 @@
 """Main text of web pages by a graphical model on the tree of page elements.
 
-Every block element and every run of text is a node that is either content or not. A node's tag,
-its class and id words, its links and its length speak for one or the other, and potentials
-between parent and child say how seldom the answer changes from one level to the next (for whole
-sections of a page, parts of a section named as something else, single blocks and text runs apart). Messages
-sent up and then down the tree (sum-product) give each node's exact marginal probability. All
-probabilities are counted on labelled pages.
+Sections of a page, and the text that stands directly in each of them, are nodes that are either
+content or not. A section's tag and its class and id words speak for one or the other. All text of
+a section shares one piece of evidence, whether it is long or mostly links, so that a long sidebar
+is no more of an article than a short one; in a part whose name says what it is, length and links
+say nothing. Potentials between parent and child say how seldom the answer changes from one level
+to the next. Messages sent up and then down the tree (sum-product) give each node's exact marginal
+probability. All probabilities are counted on labelled pages.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page.
-HIDDEN = frozenset("script style head title noscript template svg iframe object textarea select button option".split())
+HIDDEN = frozenset("script style head title noscript template svg iframe object textarea select datalist button".split())
+#: Elements that may stand in the head; any other one ends a head that was left open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Start tags that end an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Parts of class, id and role names, by what they say about an element.
@@ -39,81 +42,131 @@ CUES = {
     "body": r"article|content|post|entry|story|main|text",
 }
 CUE_PATTERNS = {name: re.compile(pattern) for name, pattern in CUES.items()}
-#: Elements that hold whole parts of a page; an article begins or ends with one of these.
-SECTIONS = frozenset("article aside body div fieldset footer form header html main nav section table td".split())
+#: Names that say what else is on the page, such as ``has-sidebar``.
+ASIDE_NAMES = re.compile(r"\b(?:has|with|without|no)-[\w-]+")
+#: Elements that may hold whole parts of a page.
+SECTIONS = frozenset("article aside div fieldset footer form header main nav section table td".split())
+#: Elements and cues that name a part which is not the article, and those that name the article.
+UNWANTED_TAGS, UNWANTED_CUES = frozenset("aside footer form header nav".split()), frozenset(CUES) - {"body"}
+WANTED_TAGS = frozenset(["article", "main"])
+LONG_TEXT = 60
 SMOOTHING = 0.1
 
 
 class Node:
-    __slots__ = ("parent", "kind", "evidence", "text", "label")
+    """A section of the page or, with kind ``text``, the text that stands directly in one."""
 
-    def __init__(self, parent: int, kind: str, evidence: tuple[str, ...], text: str | None, label: int):
-        self.parent, self.kind, self.evidence, self.text, self.label = parent, kind, evidence, text, label
+    __slots__ = ("parent", "kind", "evidence", "label", "role", "own_text", "length", "linked", "longest")
+
+    def __init__(self, parent: int, kind: str, evidence: tuple[str, ...], label: int, role: str):
+        self.parent, self.kind, self.evidence, self.label, self.role = parent, kind, evidence, label, role
+        self.own_text = self.length = self.linked = self.longest = 0
 
 
 class PageTree(HTMLParser):
-    """Nodes of a page in page order, parents before children. ``text`` is set for text runs."""
+    """Nodes of a page, parents before children, and its ``texts`` in page order with their nodes."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node(-1, "section", (), None, 0)]
-        self.open: list[tuple[str, int]] = [("", 0)]
-        self.hidden: list[str] = []
-        self.links = 0
+        self.nodes = [Node(-1, "section", (), 0, "page")]
+        self.texts: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, node and label of its text
+        self.count: Counter[str] = Counter()
+        self.hidden = self.links = self.linked = 0
         self.run: list[str] = []
-        self.linked = 0
         self.feed(html)
         self.close()
         self._end_run()
+        for node in self.nodes:
+            if node.kind == "text" and self.nodes[node.parent].role != "unwanted":
+                node.evidence = ("linked",) if 2 * node.linked > node.length else ("long",) if node.longest > LONG_TEXT else ()
 
     def _end_run(self) -> None:
         text = " ".join("".join(self.run).split())
         if text:
-            parent = self.open[-1][1]
-            size = "long" if len(text) > 60 else "short"
-            link = "linked" if 2 * self.linked > len(text) else "plain"
-            self.nodes.append(Node(parent, "text", (f"text {size}", link), text, self.nodes[parent].label))
+            _, at, label = self.open[-1]
+            section = self.nodes[at]
+            if not section.own_text:
+                section.own_text = len(self.nodes)
+                self.nodes.append(Node(at, "text", (), label, "text"))
+            node = self.nodes[section.own_text]
+            node.length += len(text)
+            node.linked += min(self.linked, len(text))
+            node.longest = max(node.longest, len(text))
+            self.texts.append((text, section.own_text))
         self.run, self.linked = [], 0
 
+    def _pop(self) -> str:
+        tag = self.open.pop()[0]
+        self.count[tag] -= 1
+        self.hidden -= tag in HIDDEN
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN:
-            self.hidden.append(tag)
-            return
-        if tag in INLINE:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._pop()
+        if tag in INLINE or tag in VOID and tag != "hr":
             self.links += tag == "a"
             if tag == "br":
                 self.run.append(" ")
             return
-        self._end_run()
-        self.links = 0
-        if self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
-            self.open.pop()
-        if tag in VOID:
-            return
-        if tag == "body":  # the end tag of the head may be left out
-            self.hidden.clear()
-        parent = self.open[-1][1]
-        names = dict(attrs)
-        words = " ".join(names.get(k) or "" for k in ("class", "id", "role")).lower() if names else ""
-        cue = next((n for n, p in CUE_PATTERNS.items() if p.search(words)), "none") if words.strip() else "none"
+        _, at, label = self.open[-1]
+        if tag not in HIDDEN:
+            self._end_run()
+            self.links = 0
+            while self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
+                self._pop()
+            _, at, label = self.open[-1]
+            if tag in VOID or tag in ("html", "body"):
+                return
+            if not self.hidden:
+                at, label = self._section(tag, dict(attrs), at, label)
+        self.open.append((tag, at, label))
+        self.count[tag] += 1
+        self.hidden += tag in HIDDEN
+
+    def _section(self, tag: str, names: dict[str, str | None], at: int, label: int) -> tuple[int, int]:
+        """The node that an element's text belongs to, a new one if the element is a part of its own."""
         main = names.get("data-main")
-        label = self.nodes[parent].label if main is None else int(main == "1")
-        named = self.nodes[parent].evidence[1:] not in ((), ("cue none",), ("cue body",))
-        kind = "block" if tag not in SECTIONS else "part" if named else "section"
-        self.nodes.append(Node(parent, kind, (f"tag {tag}", f"cue {cue}"), None, label))
-        self.open.append((tag, len(self.nodes) - 1))
+        label = label if main is None else int(main == "1")
+        words = ASIDE_NAMES.sub(" ", " ".join(names.get(k) or "" for k in ("class", "id", "role")).lower()) if names else ""
+        cue = next((n for n, p in CUE_PATTERNS.items() if p.search(words)), "none") if words.strip() else "none"
+        if tag in WANTED_TAGS and cue != "comment":
+            role = "wanted"
+        elif tag in UNWANTED_TAGS or cue in UNWANTED_CUES:
+            role = "unwanted"
+        else:
+            role = "wanted" if cue == "body" and tag in SECTIONS else "unknown"
+        around = self.nodes[at]
+        if tag == "h1" and around.evidence[:1] == ("tag header",) and self.nodes[around.parent].role == "wanted":
+            return around.parent, self.nodes[around.parent].label  # an article's title may stand in a header of its own
+        if around.role == "unwanted":
+            # A form may go round a whole page; elsewhere only the main element is more than its surroundings.
+            form = around.kind == "section" and around.evidence == ("tag form", "cue none")
+            apart = tag == "main" or tag == "article" and form
+        elif around.role == "wanted":
+            apart = role == "unwanted"
+        else:
+            apart = role == "unwanted" or tag in SECTIONS
+        if apart:
+            self.nodes.append(Node(at, "part" if around.role == "wanted" else "section", (f"tag {tag}", f"cue {cue}"), label, role))
+            at = len(self.nodes) - 1
+        return at, label
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.hidden:
-            del self.hidden[self.hidden.index(tag):]
-        elif tag in INLINE:
+        if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-        elif any(tag == name for name, _ in self.open):
-            self._end_run()
-            while self.open.pop()[0] != tag:
+        elif self.count[tag] > 0:
+            if tag not in HIDDEN:
+                self._end_run()
+            while self._pop() != tag:
                 pass
+        elif tag == "p":
+            self._end_run()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._pop()
         if not self.hidden:
             self.run.append(data)
             if self.links:
@@ -132,7 +185,7 @@ class ContentModel:
                 steps[node.kind, nodes[node.parent].label, node.label] += 1
                 seen.update((e, node.label) for e in node.evidence)
         self.step = {kind: [(steps[kind, p, c] + SMOOTHING) / (steps[kind, p, 0] + steps[kind, p, 1] + 2 * SMOOTHING)
-                            for p in (0, 1) for c in (0, 1)] for kind in ("section", "part", "block", "text")}
+                            for p in (0, 1) for c in (0, 1)] for kind in ("section", "part", "text")}
         self.odds = {e: ((seen[e, 1] + SMOOTHING) / (labels[1] + 2 * SMOOTHING)) / ((seen[e, 0] + SMOOTHING) / (labels[0] + 2 * SMOOTHING))
                      for e, _ in seen}
 
@@ -160,9 +213,10 @@ class ContentModel:
 
 
 def main_text(html: str, model: ContentModel) -> str:
-    """Text runs that are more likely content than not, one per line in page order."""
-    nodes = PageTree(html).nodes
-    return "\n".join(n.text for n, p in zip(nodes, model.marginals(nodes)) if n.text and p > 0.5)
+    """Texts whose node is more likely content than not, one per line in page order."""
+    tree = PageTree(html)
+    likely = model.marginals(tree.nodes)
+    return "\n".join(text for text, node in tree.texts if likely[node] > 0.5)
 
 
 def with_main_text(pages: DataFrame, html: str = "html", labelled: list[str] | None = None) -> DataFrame:
