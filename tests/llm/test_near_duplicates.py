@@ -6,6 +6,7 @@ import random
 import re
 
 import xxhash
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import corpus, frame
@@ -45,7 +46,8 @@ def test_groups_match_all_pairs(spark):
     assert nd.near_duplicate_groups(frame(spark, rows).limit(0)).count() == 0
 
 
-def test_dense_and_chained_fingerprints(spark):
+@pytest.mark.parametrize("segments", [5, 7, 10])
+def test_dense_and_chained_fingerprints(spark, segments):
     """Clusters in which many fingerprints share segments, and chains whose ends are far apart."""
     rng = random.Random(5)
     values = set()
@@ -53,12 +55,18 @@ def test_dense_and_chained_fingerprints(spark):
         at = rng.getrandbits(64)
         for _ in range(40):
             at ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6)))
-            values.add(at)
-    prints = dict(enumerate(sorted(values)))
-    df = spark.createDataFrame([(v - 2**64 if v >= 2**63 else v, i) for i, v in prints.items()], "simhash bigint, node bigint")
-    got = {r.node: r.component for r in nd.linked_groups(df).collect()}
-    want = plain_groups(prints, nd.MAX_BITS)
-    assert {i: got.get(i, i) for i in prints} == want
+            values.add(at - 2**64 if at >= 2**63 else at)
+    prints = {v: v % 2**64 for v in sorted(values)}
+    got = {r.node: r.component for r in nd.linked_groups(spark.createDataFrame([(v,) for v in prints], "simhash bigint"), segments=segments).collect()}
+    assert {v: got.get(v, v) for v in prints} == plain_groups(prints, nd.MAX_BITS)
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # Fingerprints made up for the test: the middle one is close to both ends, which are 6 bits apart.
+    monkeypatch.setattr(nd, "with_fingerprint", lambda docs, text, shingle: docs.withColumn("simhash", F.col(text).cast("bigint")))
+    rows = [(5, "0"), (None, "7"), (9, "63"), (7, str(1 << 40 | 0xFFFFF << 12))]
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {5: 5, None: 5, 9: 5, 7: 7}
 
 
 def test_ring_filter_keeps_every_close_pair(spark):

@@ -2,8 +2,10 @@
 
 Every text gets a 64-bit fingerprint from its word shingles; fingerprints that differ in few bits
 link their documents, and connected documents form a group. Only distinct fingerprints are
-compared. Each is cut into seven segments, of which two linked fingerprints share at least three
-whole ones, so candidates meet under a key of three equal segments. Candidates are then pruned by
+compared. Each is cut into segments, more of them than bits may differ, so that two linked
+fingerprints share some whole ones and meet under a key of these. More segments give longer keys,
+under which fewer unrelated fingerprints meet, but more keys for each fingerprint; the result is the
+same. Candidates are then pruned by
 the pigeonring principle: going round the ring of segments, some start has every run of
 consecutive segments within its proportional share of the bit budget.
 
@@ -29,7 +31,9 @@ from wattbook.session import stored
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-SEGMENTS = [(0, 9), (9, 9), (18, 9), (27, 9), (36, 9), (45, 9), (54, 10)]
+#: With seven segments, linked fingerprints share three: 35 keys of 27 bits or more. Ten segments give
+#: 210 keys of 36 bits or more, for corpora of billions of fingerprints.
+SEGMENTS = 7
 #: Shingles whose bits are counted at a time.
 CHUNK = 1 << 16
 
@@ -61,82 +65,85 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle: int = SHINGLE
     return docs.withColumn("simhash", F.arrow_udf(hashed, "bigint")(text))
 
 
-def _segment(value: Column, i: int) -> Column:
-    start, width = SEGMENTS[i]
+def segment_bounds(count: int) -> list[tuple[int, int]]:
+    """First bit and width of ``count`` segments of nearly equal width."""
+    return [(64 * i // count, 64 * (i + 1) // count - 64 * i // count) for i in range(count)]
+
+
+def _segment(value: Column, start: int, width: int) -> Column:
     return F.shiftrightunsigned(value, start).bitwiseAND(F.lit((1 << width) - 1).cast("bigint"))
 
 
-def within_ring_budget(a: Column, b: Column, max_bits: int = MAX_BITS) -> Column:
+def within_ring_budget(a: Column, b: Column, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> Column:
     """Whether some start on the ring has each run of k following segments differ in at most
     k * max_bits / segments bits. True for every pair within ``max_bits``."""
-    n = len(SEGMENTS)
-    differ = [F.bit_count(_segment(a.bitwiseXOR(b), i)) for i in range(n)]
+    differ = [F.bit_count(_segment(a.bitwiseXOR(b), *bounds)) for bounds in segment_bounds(segments)]
     chains = []
-    for start in range(n):
-        sums = [reduce(lambda x, y: x + y, [differ[(start + j) % n] for j in range(k)]) for k in range(1, n + 1)]
-        chains.append(reduce(lambda x, y: x & y, [s <= k * max_bits // n for k, s in enumerate(sums, 1)]))
+    for start in range(segments):
+        sums = [reduce(lambda x, y: x + y, [differ[(start + j) % segments] for j in range(k)]) for k in range(1, segments + 1)]
+        chains.append(reduce(lambda x, y: x & y, [s <= k * max_bits // segments for k, s in enumerate(sums, 1)]))
     return reduce(lambda x, y: x | y, chains)
 
 
-def close(a: str, b: str, max_bits: int = MAX_BITS) -> Column:
+def close(a: str, b: str, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> Column:
     """Ring filter first, then the full count of differing bits."""
     x, y = F.col(a), F.col(b)
-    return within_ring_budget(x, y, max_bits) & (F.bit_count(x.bitwiseXOR(y)) <= max_bits)
+    return within_ring_budget(x, y, max_bits, segments) & (F.bit_count(x.bitwiseXOR(y)) <= max_bits)
 
 
-def segment_keys(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def segment_keys(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
     """One row per fingerprint and choice of segments that linked fingerprints may share."""
-    shared = len(SEGMENTS) - max_bits
-    if shared < 1:
-        raise ValueError(f"at most {len(SEGMENTS) - 1} differing bits are supported")
+    shared, bounds = segments - max_bits, segment_bounds(segments)
+    choices = list(combinations(bounds, max(0, shared)))
+    room = max(width for _, width in bounds)
+    if shared < 1 or room * shared + len(choices).bit_length() > 64:
+        raise ValueError(f"{segments} segments can't find fingerprints that differ in {max_bits} bits")
     keys = []
-    for n, chosen in enumerate(combinations(range(len(SEGMENTS)), shared)):
-        parts = [F.shiftleft(_segment(F.col("simhash"), i), 10 * k) for k, i in enumerate(chosen)]
+    for n, chosen in enumerate(choices):
+        parts = [F.shiftleft(_segment(F.col("simhash"), *one), room * k) for k, one in enumerate(chosen)]
         packed = reduce(lambda x, y: x.bitwiseOR(y), parts)
-        # Segments have up to ten bits; the number of the choice goes above them.
-        keys.append(packed.bitwiseOR(F.lit(n << 10 * shared).cast("bigint")))
+        # The number of the choice goes above the segments.
+        keys.append(packed.bitwiseOR(F.shiftleft(F.lit(n).cast("bigint"), room * shared)))
     return prints.withColumn("key", F.explode(F.array(*keys)))
 
 
-def linked_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Connected groups of distinct ``simhash`` values, each with its lowest document ``node``.
+def linked_groups(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
+    """Connected groups of distinct ``simhash`` values.
 
-    Returns ``node, component`` for the fingerprints that are linked to another one.
+    Returns ``node, component``, both fingerprints, for those that are linked to another one.
     """
-    keys = stored(segment_keys(prints.select("simhash", "node"), max_bits))
-    me = F.struct("simhash", "node")
+    keys = stored(segment_keys(prints.select("simhash"), max_bits, segments))
     ends = keys.groupBy("key").agg(F.min("simhash").alias("low"), F.max("simhash").alias("high")).where("low <> high")
     met = keys.join(ends, "key")
-    stars = met.where((F.col("simhash") != F.col("low")) & close("simhash", "low", max_bits)).select("simhash", F.col("low").alias("other"))
-    stars = stars.unionByName(met.where((F.col("simhash") != F.col("high")) & close("simhash", "high", max_bits)).select(
-        "simhash", F.col("high").alias("other")))
-    node = prints.select(F.col("simhash").alias("other"), F.col("node").alias("b"))
-    first = stars.distinct().join(prints.select("simhash", F.col("node").alias("a")), "simhash").join(node, "other").select("a", "b")
-    first = stored(first)
-    cluster = stored(connected_components(first))
-
-    placed = keys.join(cluster, "node", "left").select("key", "simhash", "node", F.coalesce("component", "node").alias("cluster"))
+    stars = [met.where((F.col("simhash") != F.col(end)) & close("simhash", end, max_bits, segments)).select(
+        F.col("simhash").alias("a"), F.col(end).alias("b")) for end in ("low", "high")]
+    first = stored(stars[0].unionByName(stars[1]).distinct())
+    cluster = stored(connected_components(first)).withColumnRenamed("node", "simhash")
+
+    placed = keys.join(cluster, "simhash", "left").select("key", "simhash", F.coalesce("component", "simhash").alias("cluster"))
     mixed = placed.groupBy("key").agg(F.min("cluster").alias("main"), F.max("cluster").alias("last")).where("main <> last")
     rest = placed.join(mixed.select("key", "main"), "key")
-    strays = rest.where("cluster <> main").select("key", F.col("simhash").alias("s2"), F.col("node").alias("n2"), F.col("cluster").alias("c2"))
+    strays = rest.where("cluster <> main").select("key", F.col("simhash").alias("other"), F.col("cluster").alias("other_cluster"))
     second = rest.join(strays, "key").where(
-        (F.col("cluster") != F.col("c2")) & ((F.col("cluster") == F.col("main")) | (F.col("node") < F.col("n2")))
-        & close("simhash", "s2", max_bits)).select(F.col("node").alias("a"), F.col("n2").alias("b"))
+        (F.col("cluster") != F.col("other_cluster")) & ((F.col("cluster") == F.col("main")) | (F.col("simhash") < F.col("other")))
+        & close("simhash", "other", max_bits, segments)).select(F.col("simhash").alias("a"), F.col("other").alias("b"))
     return connected_components(first.unionByName(second))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                          shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+                          shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
     """``id, simhash, component_id`` of every row: the group's smallest document id.
 
     Documents without words share fingerprint 0 and are linked like any others. Repeated rows are
-    returned as often as they occur; rows without an id belong to their fingerprint's group, which
+    returned as often as they occur; rows without an id link others like any row, and their group
     has a NULL component if no member has an id.
     """
     printed = stored(with_fingerprint(docs.select(id_column, text), text, shingle).select(id_column, "simhash"))
-    prints = stored(printed.groupBy("simhash").agg(F.min(id_column).alias("node")))
-    groups = linked_groups(prints.where("node IS NOT NULL"), max_bits)
-    labelled = prints.join(groups, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
+    prints = stored(printed.groupBy("simhash").agg(F.min(id_column).alias("first")))
+    groups = linked_groups(prints, max_bits, segments).withColumnRenamed("node", "simhash")
+    grouped = stored(prints.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash")))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    labelled = grouped.join(smallest, "component").select("simhash", "component_id")
     return printed.join(labelled, "simhash").select(id_column, "simhash", "component_id")
 
 
