@@ -2,8 +2,9 @@
 
 Documents become pieces of at most one sequence. How pieces combine depends on their lengths
 alone, so the plan is made from the number of pieces of each length, a table no longer than a
-sequence. The plan starts each group of equal sequences with the longest piece left and looks up
-one, two or three lengths that exactly fill the gap and are still available; it takes as many
+sequence. An index holds the sums of single lengths, pairs and triples. The plan starts each group of
+equal sequences with the longest piece left and looks up one, two or three lengths that exactly fill
+the gap and are still available; it takes as many
 copies of this combination as the counts allow. Where nothing fills the gap exactly, the longest
 piece that fits goes in and the search goes on for what remains. Pieces are then numbered within
 their length and join their place in the plan.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from codecs import charmap_decode
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,54 +123,79 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_
     return docs.select(id_column, encoded(text).alias("pieces")).select(id_column, F.inline("pieces"))
 
 
-def exact_fill(count: np.ndarray, gap: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths that sum to ``gap``, the largest first."""
-    if gap < len(count) and count[gap]:
-        return (gap,)
+class LengthSums:
+    """Single, pair and triple sums of the lengths at hand, to find what exactly fills a gap.
 
-    def pair(total: int, top: int) -> tuple[int, int] | None:
-        high = np.arange(min(total - 1, top), (total - 1) // 2, -1)
-        fits = high[(count[high] > 0) & (count[total - high] > 0)] if len(high) else high
-        for a in fits[:2].tolist():
-            if a * 2 != total or count[a] > 1:
-                return a, total - a
+    ``count`` holds the number of pieces left of each length and may only fall. A combination that
+    has run out never comes back, so each sum remembers how far its combinations are used up.
+    """
+
+    def __init__(self, count: list[int]):
+        self.count = count
+        self.lengths = np.flatnonzero(count)[::-1].tolist()
+        present, size = np.array(self.lengths, np.int64), len(count) - 1
+        high, low = (a.ravel() for a in np.meshgrid(present, present, indexing="ij"))
+        fits = (high >= low) & (high + low <= size)
+        high, total = high[fits], (high + low)[fits]
+        order = np.argsort(total, kind="stable")  # the larger part of each sum's pairs stays in falling order
+        self.high = high[order].tolist()
+        self.next_pair = np.searchsorted(total[order], np.arange(size + 2)).tolist()
+        self.end_pair = self.next_pair[1:]
+        self.next_triple = np.searchsorted(-present, 2 - np.arange(size + 1)).tolist()  # the first part leaves room for two
+
+    def _available(self, *parts: int) -> bool:
+        count = self.count
+        return all([count[p] for p in parts]) and (len(set(parts)) == len(parts) or all(count[p] >= parts.count(p) for p in parts))
+
+    def _pair(self, total: int) -> tuple[int, int] | None:
+        while self.next_pair[total] < self.end_pair[total]:
+            high = self.high[self.next_pair[total]]
+            if self._available(high, total - high):
+                return high, total - high
+            self.next_pair[total] += 1
         return None
 
-    if found := pair(gap, len(count) - 1):
-        return found
-    for a in np.flatnonzero(count[:gap - 1])[::-1].tolist():
-        if 3 * a < gap:
-            break
-        count[a] -= 1
-        found = pair(gap - a, a)
-        count[a] += 1
-        if found:
-            return a, *found
-    return None
+    def _triple(self, total: int) -> tuple[int, int, int] | None:
+        for place in range(self.next_triple[total], len(self.lengths)):
+            self.next_triple[total], first = place, self.lengths[place]
+            rest = total - first
+            if self.count[first] and self._pair(rest):
+                for at in range(self.next_pair[rest], self.end_pair[rest]):
+                    if self._available(first, high := self.high[at], rest - high):
+                        return first, high, rest - high
+        self.next_triple[total] = len(self.lengths)
+        return None
+
+    def fill(self, gap: int) -> tuple[int, ...] | None:
+        """One, two or three available lengths that sum to ``gap``."""
+        return (gap,) if self.count[gap] else self._pair(gap) or self._triple(gap)
 
 
 def packing_plan(lengths: dict[int, int], size: int = SEQUENCE) -> list[tuple[int, tuple[int, ...]]]:
     """Groups of equal sequences as ``(copies, lengths in order)`` that use every piece once."""
-    count = np.zeros(size + 1, np.int64)
-    for length, n in lengths.items():
-        count[length] = n
-    plan = []
-    while (left := np.flatnonzero(count)).size:
-        chosen = [int(left[-1])]
-        count[chosen[0]] -= 1
+    count = [lengths.get(length, 0) for length in range(size + 1)]
+    plan, sums = [], LengthSums(count)
+
+    def longest(room: int) -> int:
+        while room and not count[room]:
+            room -= 1
+        return room
+
+    top = size
+    while top := longest(top):
+        chosen = [top]
+        count[top] -= 1
         while gap := size - sum(chosen):
-            fill = exact_fill(count, gap)
-            if fill is None:
-                fits = np.flatnonzero(count[:gap + 1])
-                if not fits.size:
-                    break
-                fill = (int(fits[-1]),)
+            fill = sums.fill(gap) or ((fits,) if (fits := longest(gap)) else ())
+            if not fill:
+                break
             for length in fill:
                 count[length] -= 1
-                chosen.append(length)
-        parts, needed = np.unique(chosen, return_counts=True)
-        more = int((count[parts] // needed).min())
-        count[parts] -= more * needed
+            chosen.extend(fill)
+        needed = Counter(chosen)
+        more = min(count[length] // n for length, n in needed.items())
+        for length, n in needed.items():
+            count[length] -= more * n
         plan.append((1 + more, tuple(chosen)))
     return plan
 
@@ -193,10 +220,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
     Every row is placed exactly once, repeated rows included; sequences are filled from offset 0
     without gaps. The frame is read more than once, so callers store it first. Only counts per
-    length reach the driver, and the plan it returns has a few places per length.
+    length reach the driver, and the plan it returns has a few places per length. Pieces as long as
+    a sequence need no plan: each is a sequence of its own, with a negative number.
     """
     spark = pieces.sparkSession
-    spread = pieces.withColumn("share", F.pmod(F.xxhash64(*pieces.columns), F.lit(SHARES)).cast("int"))
+    full = pieces.where(F.col("length") == size).withColumns(
+        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
+    spread = pieces.where(F.col("length") < size).withColumn("share", F.pmod(F.xxhash64(*pieces.columns), F.lit(SHARES)).cast("int"))
     counts = spread.groupBy("length", "share").agg(F.count(F.lit(1)).alias("n")).orderBy("length", "share").collect()
     totals, before = {}, []
     for length, share, n in counts:
@@ -212,7 +242,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
         "number", F.col("before") + F.col("n") - 1)
     run = at.withColumn("run", F.expr("filter(runs, r -> r.first <= number AND number < r.stop)[0]"))
     return run.select(*pieces.columns, (F.col("run.first_sequence") + F.col("number") - F.col("run.first")).alias("sequence_id"),
-                      F.col("run.place").alias("offset"))
+                      F.col("run.place").alias("offset")).unionByName(full)
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text: str = "text",
