@@ -77,6 +77,11 @@ def test_late_readings_are_reported(spark, scratch):
     report = {r.cdscode: r.late_readings for r in streams.late_reading_report(spark, f"{scratch}/report").collect()}
     # Batch 3 brings two readings from 2015 after a 2016 reading was seen.
     assert report == {"0101": 2}
+    # A second stream numbers its batches from 0 again and leaves the late readings of the first alone.
+    streams.late_reading_stream(streams.reading_stream(spark, landing, 1), f"{scratch}/staged", f"{scratch}/report",
+                                f"{scratch}/second").awaitTermination()
+    both = streams.late_reading_report(spark, f"{scratch}/report").first()
+    assert (both.late_readings, both.batches) == (4, 2)
 
 
 def test_sources_number_their_deliveries_independently(spark, scratch):

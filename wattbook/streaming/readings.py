@@ -120,14 +120,15 @@ def late_reading_stream(stream: DataFrame, staged_root: str, report_root: str, c
 
     The watermark of a batch is the latest interval start seen in all earlier batches minus
     ``delay_hours``; a reading of the batch that starts before it is late. Late rows are
-    written under their batch id (replacing any partial attempt), together with the
-    watermark they missed.
+    written under their stream and batch id (replacing any partial attempt), together with the
+    watermark they missed. A stream with a new checkpoint adds to what earlier ones have recorded.
     """
     spark = stream.sparkSession
     table = StagedReadings(spark, staged_root)
     late_root = f"{report_root.rstrip('/')}/late"
     schema = StructType.fromDDL("batch bigint, max_start timestamp_ntz")
-    marks_root = f"{report_root.rstrip('/')}/marks"
+    source = _source(checkpoint)
+    marks_root = f"{report_root.rstrip('/')}/marks/{source}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         Path = spark._jvm.org.apache.hadoop.fs.Path
@@ -145,10 +146,10 @@ def late_reading_stream(stream: DataFrame, staged_root: str, report_root: str, c
             watermark = seen_until - F.expr(f"INTERVAL {delay_hours} HOURS")
             late = events.where(F.col("event_start") < watermark).select(
                 "cdscode", "streetaddress", "intervalreading_starttime", "intervalreadingenergydelivered",
-                "event_start", watermark.alias("watermark"), F.lit(batch_id).cast("bigint").alias("batch"))
+                "event_start", watermark.alias("watermark"), F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch"))
             late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch").parquet(late_root)
-        table.merge(batch, batch_id, _source(checkpoint))
+                "source", "batch").parquet(late_root)
+        table.merge(batch, batch_id, source)
 
     return _start(stream, handle, checkpoint, **kw)
 
@@ -158,7 +159,7 @@ def late_reading_report(spark: SparkSession, report_root: str) -> DataFrame:
     late_root = f"{report_root.rstrip('/')}/late"
     schema = StructType.fromDDL(
         "cdscode string, streetaddress string, intervalreading_starttime string, "
-        "intervalreadingenergydelivered decimal(18,3), event_start timestamp_ntz, watermark timestamp_ntz, batch bigint")
+        "intervalreadingenergydelivered decimal(18,3), event_start timestamp_ntz, watermark timestamp_ntz, source string, batch bigint")
     Path = spark._jvm.org.apache.hadoop.fs.Path
     fs = Path(late_root).getFileSystem(spark._jsc.hadoopConfiguration())
     late = spark.read.schema(schema).parquet(late_root) if fs.exists(Path(late_root)) else spark.createDataFrame(
@@ -167,7 +168,7 @@ def late_reading_report(spark: SparkSession, report_root: str) -> DataFrame:
         F.col("event_start").cast("timestamp"))) / 3.6e9
     return late.groupBy("cdscode").agg(
         F.count(F.lit(1)).alias("late_readings"), F.max(lateness).alias("max_hours_behind_watermark"),
-        F.count_distinct("batch").alias("batches"))
+        F.count_distinct("source", "batch").alias("batches"))
 
 
 def read_result(spark: SparkSession, root: str, ddl: str) -> DataFrame:
