@@ -42,24 +42,39 @@ def test_word_model_and_scores(spark):
     assert all(r.train_tokens == total and r.score < 0 for r in got)
 
 
-def test_network_learns_from_every_text(spark):
+def subwords_and_proto():
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        subwords = lm.Subwords(proto := f.read())
-    pieces = [subwords.model.id_to_piece(i) for i in range(subwords.size)]
-    words = [p[1:] for p in pieces if p[0] == "\u2581" and p[1:].isascii() and p[1:].isalpha() and p.islower()][:3000]
-    docs = spark.createDataFrame([(w,) for w in words], "text string")
+        proto = f.read()
+    return lm.Subwords(proto), proto
+
+
+def test_network_learns_from_every_text(spark):
+    subwords, proto = subwords_and_proto()
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randint(0, 40)) for _ in range(90)] + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    ids, begins = subwords.of_texts(pa.array(texts))
+    stored = lm.encoded(docs, proto).collect()
+    assert [bytes(r.ids) for r in stored] == [ids[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+    assert {r.turn for r in stored} == set(range(lm.ROUNDS))
     model = lm.train_attention(docs, lm.word_counts(docs), proto)
-    start = np.random.default_rng(lm.SEED).normal(0, 0.3, (lm.EMBEDDED + 2, lm.WIDTH)).astype(np.float32)
-    met = np.unique(model.row[subwords.of_texts(pa.array(words))[0]])
-    assert len(met) > 2500 and (model.weights["embedding"][met] != start[met]).any(1).all()
+    # A round is the average of what its parts learn, by their tokens; here each side is a part.
+    sides = [docs.where("length(text) > 200"), docs.where("length(text) <= 200")]
+    parts = [lm.joined(lm.encoded(side, proto).toArrow()["ids"].combine_chunks()) for side in sides]
+    alone = [lm.learned(model, *part, subwords.end_id, 0.01).weights for part in parts]
+    together = lm.learned_together(lm.encoded(sides[0].union(sides[1]), proto), model, 0.01, subwords.end_id).weights
+    for name in lm.FITTED:
+        mean = np.average([w[name] for w in alone], axis=0, weights=[len(part) + len(begins) - 1 for part, begins in parts])
+        assert np.allclose(together[name], mean, atol=1e-4) and not np.allclose(alone[0][name], alone[1][name], atol=1e-3)
+    assert lm.learned_together(lm.encoded(docs.limit(0), proto), model, 0.01, subwords.end_id) is model
 
 
-def test_slopes_and_single_scoring():
-    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        subwords = lm.Subwords(f.read())
-    ids, begins = subwords.of_texts(pa.array([t for _, t, *_ in corpus(n=20) if t][:15]))
-    counts = np.bincount(ids, minlength=subwords.size).astype(float)
-    model = lm.fit((ids, begins), counts, subwords.end_id, epochs=1)
+def test_slopes_and_single_scoring(spark):
+    subwords, proto = subwords_and_proto()
+    texts = [t for _, t, *_ in corpus(n=20) if t][:15]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = lm.train_attention(docs, lm.word_counts(docs), proto)
+    ids, begins = subwords.of_texts(pa.array(texts))
     rows, targets, _ = model.windows(ids, begins, subwords.end_id)
     expected = np.concatenate([[*ids[a:b], subwords.end_id] for a, b in zip(begins, begins[1:])])
     assert (targets[targets >= 0] == expected).all()
@@ -67,12 +82,13 @@ def test_slopes_and_single_scoring():
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
 
     def loss():
-        logits = model.forward(rows[:4])[-1]
-        chosen = np.take_along_axis(logits, model.class_of[np.maximum(targets[:4], 0)][:, :, None], 2)[:, :, 0]
-        return ((np.log(np.exp(logits).sum(2)) - chosen) * (targets[:4] >= 0)).sum() / (targets[:4] >= 0).sum()
+        logits, known = model.forward(rows[:4])[-1], targets[:4].ravel() >= 0
+        chosen = logits[np.arange(len(logits)), model.class_of[np.maximum(targets[:4].ravel(), 0)]]
+        return ((np.log(np.exp(logits).sum(1)) - chosen) * known).sum() / known.sum()
 
     slopes = lm.gradient(model, rows[:4], targets[:4])
-    for name, at in (("match", (1, 2)), ("context", (3, 4)), ("place", (5, 6)), ("embedding", (int(rows[0, 12]), 1)), ("direct", (int(rows[0, 12]), 1))):
+    assert set(slopes) == set(lm.FITTED)
+    for name, at in (("match", (1, 2)), ("context", (3, 4)), ("place", (5, 6))):
         weight, before = model.weights[name], model.weights[name][at]
         weight[at] = before + 1e-4
         high = loss()

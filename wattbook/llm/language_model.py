@@ -1,11 +1,14 @@
 """Language-model scores of whole texts, from self-attention and a smoothed word model.
 
 The network is a causal self-attention model over subword ids. It predicts the class of the next
-subword; how often a subword occurs within its class is counted on all training texts. Its weights
-are fitted on all of them too: tasks learn from their own texts side by side, and after every round
-their weights are averaged. Texts are scored in overlapping windows: every token is predicted once, from the tokens before it in its
-window, and windows of many texts go through the network together. Each word's probability is then
-mixed with its smoothed share in the corpus, which the network is too small to remember.
+subword; how often a subword occurs within its class is counted on all training texts. So is the
+table of classes that directly follow each subword, whose main directions are the subword's vector.
+What attention adds to that table is fitted by gradients, once through every training text: texts
+are learned from in parts of a fixed size, side by side, and the weights of all parts are averaged
+after every round. Texts are scored in overlapping windows: every token is predicted once, from the
+tokens before it in its window, and windows of many texts go through the network together. Each
+word's probability is then mixed with its smoothed share in the corpus, which the network is too
+small to remember.
 
 The word model needs the count of every word of every text. Words that make up at least a fixed
 share of the corpus are few by definition and are broadcast; the others are joined.
@@ -13,6 +16,7 @@ share of the corpus are few by definition and are broadcast; the others are join
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -25,21 +29,20 @@ from pyspark.sql import functions as F
 from wattbook.llm.words import join_ids, slices, split_words
 from wattbook.session import stored
 
-#: Rounds of fitting, after each of which the weights of all tasks are averaged.
+#: Rounds of fitting, after each of which weights are averaged. Every text takes part in one.
 ROUNDS = 4
-#: Larger corpora are spread over the rounds, so that every text is learned from once; smaller ones
-#: are learned from in several rounds.
-TOKENS_PER_ROUND = 5_000_000
 RATE = 1e-2
 #: Windows per step of fitting.
-STEP = 256
+STEP = 64
 #: Tokens predicted per window, and tokens before them that it can also see.
 NEW_TOKENS, CONTEXT = 24, 8
 WIDTH, CLASSES, EMBEDDED = 16, 64, 4096
 #: Windows that go through the network together.
 BATCH = 256
-#: Tokens whose windows are laid out at a time.
-BLOCK_TOKENS = 200_000
+#: Tokens whose windows are laid out, or learned from, at a time; a longer text is not divided.
+BLOCK_TOKENS = 400_000
+#: Words whose subword ids a task remembers.
+KNOWN_WORDS = 200_000
 #: Words with at least this share of all tokens are broadcast; there can be no more than its inverse.
 FREQUENT_SHARE = 1 / 400_000
 SMOOTHING = 0.1
@@ -48,6 +51,17 @@ WORD_WEIGHT = 0.4
 #: Stands for the end of a text in the word counts; no word contains a space.
 END = " "
 SEED = 11
+#: Weights that are fitted; the others are counted.
+FITTED = ("match", "place", "context")
+
+
+def blocks(ids: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Consecutive texts of about ``BLOCK_TOKENS`` tokens together, as ``(ids, begins)`` each."""
+    number = begins[1:] // BLOCK_TOKENS
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield ids[begins[a]:begins[b]], begins[a:b + 1] - begins[a]
 
 
 @dataclass
@@ -79,36 +93,32 @@ class AttentionModel:
         return rows, targets, text
 
     def forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Vectors of all tokens, matched vectors, attention, contexts, and a row of logits per target."""
         w = self.weights
         x = w["embedding"][rows]
-        query = x[:, CONTEXT:]
-        mixed = query @ w["match"]
+        mixed = (x.reshape(-1, WIDTH) @ w["match"]).reshape(x.shape)[:, CONTEXT:]
         attention = mixed @ x.transpose(0, 2, 1)
         attention += w["place"]
         np.exp(np.minimum(attention, 50, out=attention), out=attention)
         attention *= MASK
         attention /= attention.sum(2, keepdims=True)
         context = attention @ x
-        logits = w["direct"][rows[:, CONTEXT:]]
-        logits += context @ w["context"]
-        return x, query, mixed, attention, context, logits
+        logits = w["direct"][rows[:, CONTEXT:].ravel()]
+        logits += context.reshape(-1, WIDTH) @ w["context"]
+        return x, mixed, attention, context, np.minimum(logits, 80, out=logits)
 
     def token_scores(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarray:
         """Log10 probability of every token in order, with the end of each text after its tokens."""
-        block = begins[1:] // BLOCK_TOKENS
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
-        return np.concatenate([self._block_scores(ids[begins[a]:begins[b]], begins[a:b + 1] - begins[a], end_id)
-                               for a, b in zip(cuts, cuts[1:]) if b > a] or [np.zeros(0, np.float32)])
+        return np.concatenate([self._block_scores(*block, end_id) for block in blocks(ids, begins)] or [np.zeros(0, np.float32)])
 
     def _block_scores(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarray:
         rows, targets, _ = self.windows(ids, begins, end_id)
         scores = np.empty(targets.shape, np.float32)
         for at in range(0, len(rows), BATCH):
             logits, known = self.forward(rows[at:at + BATCH])[-1], np.maximum(targets[at:at + BATCH], 0)
-            flat = logits.reshape(-1, logits.shape[2])
-            chosen = flat[np.arange(len(flat)), self.class_of[known].ravel()]
-            np.exp(np.minimum(flat, 80, out=flat), out=flat)
-            scores[at:at + BATCH] = ((chosen - np.log(flat @ np.ones(flat.shape[1], np.float32))) / np.log(10)).reshape(known.shape) + self.within[known]
+            chosen = logits[np.arange(len(logits)), self.class_of[known].ravel()]
+            np.exp(logits, out=logits)
+            scores[at:at + BATCH] = ((chosen - np.log(logits @ np.ones(CLASSES, np.float32))) / np.log(10)).reshape(known.shape) + self.within[known]
         return scores[targets >= 0]
 
 
@@ -174,68 +184,42 @@ def followers(row: np.ndarray, ids: np.ndarray, begins: np.ndarray, end_id: int)
     return pairs // EMBEDDED, pairs % EMBEDDED, n
 
 
+def subword_vectors(logarithms: np.ndarray, prior: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """A vector for every embedding row: the main directions in which the classes that follow it
+    differ from the ``prior``, each scaled alike. ``seen`` is how often each row occurs."""
+    differ, weight = logarithms - np.log(prior), np.sqrt(seen / max(1, seen.sum()))[:, None]
+    _, axes = np.linalg.eigh((differ * weight).T @ (differ * weight))
+    vectors = differ @ axes[:, :-WIDTH - 1:-1]
+    return vectors / (2 * np.sqrt(((vectors * weight) ** 2).sum(0)) + 1e-6)
+
+
 def new_model(counts: np.ndarray, row: np.ndarray, class_of_row: np.ndarray, direct: np.ndarray) -> AttentionModel:
-    """A network to be fitted. ``counts`` are those of all subwords, and ``direct`` counts the
-    classes that follow each embedding row."""
+    """A network whose attention is to be fitted. ``counts`` are those of all subwords, and
+    ``direct`` counts the classes that follow each embedding row."""
     rng = np.random.default_rng(SEED)
     class_of, smooth = class_of_row[row], counts + SMOOTHING
     in_class = np.bincount(class_of, smooth, CLASSES)
-    small = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    # The table of what follows a subword directly starts from its logarithmic frequencies.
+    small = lambda *shape: rng.normal(0, 0.075, shape).astype(np.float32)
     prior = (in_class + SMOOTHING) / (in_class + SMOOTHING).sum()
+    logarithms = np.log((direct + 5 * prior) / (direct.sum(1, keepdims=True) + 5))
     return AttentionModel(row, class_of, np.log10(smooth / in_class[class_of]), {
-        "embedding": small(EMBEDDED + 2, WIDTH), "match": small(WIDTH, WIDTH) / 4,
-        "place": np.zeros(MASK.shape, np.float32), "context": small(WIDTH, CLASSES) / 4,
-        "direct": np.log((direct + 5 * prior) / (direct.sum(1, keepdims=True) + 5)).astype(np.float32)})
-
-
-class Learner:
-    """Fits its own copy of a network's weights to the texts it is given, with Adam."""
-
-    def __init__(self, model: AttentionModel, rate: float):
-        self.model, self.rate, self.step = replace(model, weights={k: v.copy() for k, v in model.weights.items()}), rate, 0
-        self.first, self.second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
-        self.seen = np.zeros(EMBEDDED + 2)  # how often each embedding row was learned from
-        self.rng = np.random.default_rng(SEED)
-
-    def learn(self, ids: np.ndarray, begins: np.ndarray, end_id: int) -> None:
-        """Go once through all windows of the texts, in random order."""
-        rows, targets, _ = self.model.windows(ids, begins, end_id)
-        self.seen += np.bincount(rows[:, CONTEXT:][targets >= 0], minlength=len(self.seen))
-        order = self.rng.permutation(len(rows))
-        for at in range(0, len(order), STEP):
-            batch = order[at:at + STEP]
-            self.step += 1
-            pace, spread = self.rate / (1 - 0.9 ** self.step), 1 / (1 - 0.99 ** self.step)
-            for k, g in gradient(self.model, rows[batch], targets[batch]).items():
-                first, second = self.first[k], self.second[k]
-                first *= 0.9
-                first += 0.1 * g
-                second *= 0.99
-                g *= g
-                g *= 0.01
-                second += g
-                np.sqrt(np.multiply(second, spread, out=g), out=g)
-                g += 1e-8
-                np.divide(first, g, out=g)
-                g *= pace
-                self.model.weights[k] -= g
-
-    def shares(self) -> dict[str, np.ndarray]:
-        """What each row of the weights counts for when they are averaged with those of others."""
-        return {k: self.seen if len(v) == len(self.seen) else np.full(len(v), self.seen.sum()) for k, v in self.model.weights.items()}
-
-
-def fit(texts: tuple[np.ndarray, np.ndarray], counts: np.ndarray, end_id: int, epochs: int = ROUNDS, rate: float = RATE) -> AttentionModel:
-    """Fit the network on texts in memory, given as ``(ids, begins)``; ``counts`` are those of the corpus."""
-    row = embedding_rows(counts)
-    before, after, n = followers(row, *texts, end_id)
-    class_of_row = subword_classes(table_of(np.minimum(before, COMMON), after, n, COMMON + 1, EMBEDDED).T)
-    model = new_model(counts, row, class_of_row, table_of(before, class_of_row[after], n, EMBEDDED + 2, CLASSES))
-    for epoch in range(epochs):
-        learner = Learner(model, falling(rate, epoch, epochs))
-        learner.learn(*texts, end_id)
-        model = learner.model
+        "embedding": subword_vectors(logarithms, prior, direct.sum(1)).astype(np.float32), "direct": logarithms.astype(np.float32),
+        "match": small(WIDTH, WIDTH), "place": np.zeros(MASK.shape, np.float32), "context": small(WIDTH, CLASSES)})
+
+
+def learned(model: AttentionModel, ids: np.ndarray, begins: np.ndarray, end_id: int, rate: float) -> AttentionModel:
+    """Go once through all windows of the texts in random order, with Adam."""
+    rows, targets, _ = model.windows(ids, begins, end_id)
+    model = replace(model, weights=dict(model.weights))
+    first, second = ({k: np.zeros_like(model.weights[k]) for k in FITTED} for _ in range(2))
+    order = np.random.default_rng(SEED).permutation(len(rows))
+    for step, at in enumerate(range(0, len(order), STEP), 1):
+        batch = order[at:at + STEP]
+        for k, g in gradient(model, rows[batch], targets[batch]).items():
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            pace = rate / (1 - 0.9 ** step)
+            model.weights[k] = model.weights[k] - pace * first[k] / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
     return model
 
 
@@ -248,37 +232,20 @@ def table_of(row: np.ndarray, column: np.ndarray, n: np.ndarray, rows: int, colu
     return np.bincount(row * columns + column, n, rows * columns).reshape(rows, columns)
 
 
-def sums_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Sum of the vectors in ``values`` for each of ``count`` rows."""
-    order = np.argsort(rows, axis=None, kind="stable")
-    ordered = rows.ravel()[order]
-    first = np.flatnonzero(np.diff(ordered, prepend=-1))
-    result = np.zeros((count, values.shape[-1]), values.dtype)
-    result[ordered[first]] = np.add.reduceat(values.reshape(len(order), -1)[order], first, axis=0)
-    return result
-
-
 def gradient(model: AttentionModel, rows: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Slopes of the mean cross-entropy of the next subword's class."""
-    w = model.weights
-    x, query, mixed, attention, context, wrong = model.forward(rows)
-    flat = lambda a: a.reshape(-1, a.shape[2])
-    each, known = flat(wrong), targets.ravel() >= 0
-    np.exp(np.minimum(each, 80, out=each), out=each)
-    each /= each.sum(1, keepdims=True)
-    each[np.arange(len(each)), model.class_of[np.maximum(targets.ravel(), 0)]] -= 1
-    each *= (known / max(1, known.sum())).astype(each.dtype)[:, None]
-    to_context = wrong @ w["context"].T
+    """Slopes of the mean cross-entropy of the next subword's class, for the fitted weights."""
+    x, mixed, attention, context, wrong = model.forward(rows)
+    known = targets.ravel() >= 0
+    share = (known / max(1, known.sum())).astype(wrong.dtype)
+    np.exp(wrong, out=wrong)
+    wrong *= (share / (wrong @ np.ones(CLASSES, wrong.dtype)))[:, None]
+    wrong[np.arange(len(wrong)), model.class_of[np.maximum(targets.ravel(), 0)]] -= share
+    to_context = (wrong @ model.weights["context"].T).reshape(context.shape)
     to_score = to_context @ x.transpose(0, 2, 1)
     to_score -= (to_context * context).sum(2, keepdims=True)
     to_score *= attention
-    to_mixed = to_score @ x
-    to_x = attention.transpose(0, 2, 1) @ to_context
-    to_x += to_score.transpose(0, 2, 1) @ mixed
-    to_x[:, CONTEXT:] += to_mixed @ w["match"].T
-    return {"embedding": sums_by_row(rows, to_x, len(w["embedding"])), "match": flat(query).T @ flat(to_mixed),
-            "direct": sums_by_row(rows[:, CONTEXT:], wrong, len(w["direct"])),
-            "place": to_score.sum(0), "context": flat(context).T @ each}
+    return {"match": x[:, CONTEXT:].reshape(-1, WIDTH).T @ (to_score @ x).reshape(-1, WIDTH),
+            "place": to_score.sum(0), "context": context.reshape(-1, WIDTH).T @ wrong}
 
 
 class Subwords:
@@ -289,9 +256,15 @@ class Subwords:
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         self.size, self.end_id = self.model.get_piece_size(), self.model.eos_id()
+        self.known: dict[str, bytes] = {}
 
     def of_words(self, words: pa.Array) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(words.to_pylist(), num_threads=1)]
+        texts = words.to_pylist()
+        new = [w for w in texts if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, texts
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.model.encode(new, num_threads=1))))
+        return [self.known[w] for w in texts]
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, at, begins = split_words(texts, lower=True)
@@ -331,16 +304,35 @@ def subword_counts(counts: DataFrame, proto: bytes) -> np.ndarray:
     return result
 
 
-def followers_in_corpus(docs: DataFrame, row: np.ndarray, proto: bytes, text: str = "text") -> DataFrame:
-    """``before, after, n``: how often embedding rows follow each other in all texts."""
+def encoded(docs: DataFrame, proto: bytes, text: str = "text") -> DataFrame:
+    """``ids, turn``: the subword ids of every text, 32 bits each, and the round that learns from it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         subwords = Subwords(proto)
         for batch in batches:
-            for part in slices(batch.column(0), 1 << 20):
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in followers(row, *subwords.of_texts(part), subwords.end_id)], ["before", "after", "n"])
+            found = []
+            for part in slices(batch, 1 << 20):
+                ids, begins = subwords.of_texts(part)
+                found.append(pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((4 * begins).astype(np.int32)), pa.py_buffer(ids)]))
+            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
+
+    return docs.select(F.arrow_udf(encode, "binary")(text).alias("ids"), (F.monotonically_increasing_id() % ROUNDS).alias("turn"))
+
 
-    return docs.select(text).mapInArrow(count, "before bigint, after bigint, n bigint").groupBy("before", "after").agg(F.sum("n").alias("n"))
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of ``encoded`` and where texts begin."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), np.concatenate(([0], np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64))) // 4
+
+
+def followers_in_corpus(texts: DataFrame, row: np.ndarray, end_id: int) -> DataFrame:
+    """``before, after, n``: how often embedding rows follow each other in all ``encoded`` texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(*joined(batch.column(0))):
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in followers(row, *block, end_id)], ["before", "after", "n"])
+
+    return texts.select("ids").mapInArrow(count, "before bigint, after bigint, n bigint").groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 def collected_table(pairs: DataFrame, row: Column, column: Column, rows: int, columns: int) -> np.ndarray:
@@ -349,56 +341,44 @@ def collected_table(pairs: DataFrame, row: Column, column: Column, rows: int, co
     return table_of(*(found[c].to_numpy() for c in ("row", "column", "n")), rows, columns)
 
 
-WEIGHTS = "name string, start bigint, shares binary, weights binary"
-
-
-def learned_together(docs: DataFrame, model: AttentionModel, rate: float, proto: bytes, text: str = "text") -> AttentionModel:
-    """One round: every task learns from all of its texts, and the weights are averaged.
-
-    A row of the embedding counts as often as a task has met it, so that what few tasks have
-    learned about a rare subword is not lost among those that never saw it."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def learned_together(texts: DataFrame, model: AttentionModel, rate: float, end_id: int) -> AttentionModel:
+    """One round: every part of the ``encoded`` texts changes the same weights for itself, and the
+    results are averaged by the parts' numbers of tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, learner = Subwords(proto), Learner(shared.value, rate)
+        total, tokens = np.zeros(sum(model.weights[k].size for k in FITTED)), 0
         for batch in batches:
-            for part in slices(batch.column(0), 1 << 20):
-                learner.learn(*subwords.of_texts(part), subwords.end_id)
-        for name, share in learner.shares().items() if learner.step else ():
-            weighted = learner.model.weights[name] * share[:, None]
-            for at in range(0, len(share), 256):
-                yield pa.record_batch([[name], [at], [share[at:at + 256].tobytes()], [weighted[at:at + 256].astype(np.float32).tobytes()]],
-                                      ["name", "start", "shares", "weights"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = lambda column, kind: sum(np.frombuffer(v, kind).astype(np.float64) for v in parts[column].to_pylist())
-        shares = total("shares", np.float64)
-        mean = total("weights", np.float32).reshape(len(shares), -1) / np.maximum(shares, 1)[:, None]
-        return pa.table([parts["name"][:1], parts["start"][:1], [shares.tobytes()], [mean.astype(np.float32).tobytes()]], ["name", "start", "shares", "weights"])
-
-    weights = {k: v.copy() for k, v in model.weights.items()}
-    for part in docs.select(text).mapInArrow(learn, WEIGHTS).groupBy("name", "start").applyInArrow(add, WEIGHTS).collect():
-        met = np.flatnonzero(np.frombuffer(part.shares))
-        weights[part.name][part.start + met] = np.frombuffer(part.weights, np.float32).reshape(-1, weights[part.name].shape[1])[met]
+            for ids, begins in blocks(*joined(batch.column(0))):
+                n = len(ids) + len(begins) - 1
+                fitted = learned(shared.value, ids, begins, end_id, rate).weights
+                total += n * np.concatenate([fitted[k].ravel() for k in FITTED])
+                tokens += n
+        if tokens:
+            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total), pa.array(np.full(len(total), tokens))], ["place", "total", "tokens"])
+
+    sums = texts.select("ids").mapInArrow(learn, "place bigint, total double, tokens bigint").groupBy("place").agg(
+        (F.sum("total") / F.sum("tokens")).alias("mean")).toArrow().sort_by("place")
     shared.unpersist()
-    return replace(model, weights=weights)
+    if not len(sums):
+        return model
+    ends = np.cumsum([model.weights[k].size for k in FITTED])[:-1]
+    means = np.split(sums["mean"].to_numpy().astype(np.float32), ends)
+    return replace(model, weights=model.weights | {k: v.reshape(model.weights[k].shape) for k, v in zip(FITTED, means)})
 
 
 def train_attention(docs: DataFrame, counts: DataFrame, proto: bytes, text: str = "text") -> AttentionModel:
     """Fit the network on all texts; ``counts`` are their word counts."""
-    spark, subword_n = docs.sparkSession, subword_counts(counts, proto)
-    row = embedding_rows(subword_n)
-    pairs = stored(followers_in_corpus(docs, row, proto, text))
+    spark, subword_n, end_id = docs.sparkSession, subword_counts(counts, proto), Subwords(proto).end_id
+    row, texts = embedding_rows(subword_n), stored(encoded(docs, proto, text))
+    pairs = stored(followers_in_corpus(texts, row, end_id))
     before = F.least("before", F.lit(COMMON))
     class_of_row = subword_classes(collected_table(pairs, F.col("after"), before, EMBEDDED, COMMON + 1))
     classes = spark.createDataFrame(pa.table({"after": np.arange(EMBEDDED), "class": class_of_row}))
     direct = collected_table(pairs.join(F.broadcast(classes), "after"), F.col("before"), F.col("class"), EMBEDDED + 2, CLASSES)
     model = new_model(subword_n, row, class_of_row, direct)
-    # One task per core: the fewer tasks, the more each learns before the weights are averaged.
-    numbered = docs.select(text).coalesce(spark.sparkContext.defaultParallelism).withColumn("number", F.monotonically_increasing_id())
-    parts = int(min(ROUNDS, max(1, subword_n.sum() // TOKENS_PER_ROUND)))
     for number in range(ROUNDS):
-        model = learned_together(numbered.where(F.col("number") % parts == number % parts), model, falling(RATE, number, ROUNDS), proto, text)
+        model = learned_together(texts.where(F.col("turn") == number), model, falling(RATE, number, ROUNDS), end_id)
     return model
 
 
@@ -461,7 +441,7 @@ def with_language_scores(docs: DataFrame, training: DataFrame, model_file: str,
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         subwords = Subwords(proto)
         for batch in batches:
-            yield pa.concat_arrays([shared.value.score(part, subwords) for part in slices(batch, 4 << 20)])
+            yield pa.concat_arrays([shared.value.score(part, subwords) for part in slices(batch, 2 << 20)])
 
     scored = stored(docs.withColumn("scored", F.arrow_udf(score, SCORED)(text)).withColumn("row", F.monotonically_increasing_id()))
     share = (F.coalesce("n", F.lit(0)) + SMOOTHING) / 10.0 ** unit
