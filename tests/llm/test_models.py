@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from tests.llm.texts import corpus, frame, sentence
 from wattbook.llm import language_model as lm
@@ -58,11 +60,12 @@ def test_network_learns_from_every_text(spark):
     assert [bytes(r.ids) for r in stored] == [ids[a:b].tobytes() for a, b in zip(begins, begins[1:])]
     assert {r.turn for r in stored} == set(range(lm.ROUNDS))
     model = lm.train_attention(docs, lm.word_counts(docs), proto)
-    # A round is the average of what its parts learn, by their tokens; here each side is a part.
-    sides = [docs.where("length(text) > 200"), docs.where("length(text) <= 200")]
-    parts = [lm.joined(lm.encoded(side, proto).toArrow()["ids"].combine_chunks()) for side in sides]
+    # A round is the average of what its parts learn, by their tokens; here every partition is a part.
+    divided = lm.encoded(docs.repartitionByRange(2, F.length("text")), proto)
+    found = divided.withColumn("part", F.spark_partition_id()).toArrow()
+    parts = [lm.joined(found.filter(pc.equal(found["part"], n))["ids"].combine_chunks()) for n in range(2)]
     alone = [lm.learned(model, *part, subwords.end_id, 0.01).weights for part in parts]
-    together = lm.learned_together(lm.encoded(sides[0].union(sides[1]), proto), model, 0.01, subwords.end_id).weights
+    together = lm.learned_together(divided, model, 0.01, subwords.end_id).weights
     for name in lm.FITTED:
         mean = np.average([w[name] for w in alone], axis=0, weights=[len(part) + len(begins) - 1 for part, begins in parts])
         assert np.allclose(together[name], mean, atol=1e-4) and not np.allclose(alone[0][name], alone[1][name], atol=1e-3)

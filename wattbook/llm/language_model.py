@@ -276,9 +276,15 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, at, _ = split_words(batch.column(0), lower=True)
-            n = np.bincount(at, minlength=len(words))
-            yield pa.record_batch([pa.concat_arrays([words, pa.array([END])]), pa.array(np.append(n, batch.num_rows), pa.int64())], ["word", "n"])
+            found = []
+            for part in slices(batch.column(0), 4 << 20):
+                words, at, _ = split_words(part, lower=True)
+                n = np.append(np.bincount(at, minlength=len(words)), len(part))
+                found.append(pa.table([pa.concat_arrays([words, pa.array([END])]), pa.array(n, pa.int64())], ["word", "n"]))
+            if found:
+                merged = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("n", "sum")])
+                yield from merged.rename_columns({"n_sum": "n"}).select(["word", "n"]).to_batches()
+            pa.default_memory_pool().release_unused()
 
     return docs.select(text).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -307,21 +313,25 @@ def subword_counts(counts: DataFrame, proto: bytes) -> np.ndarray:
 def encoded(docs: DataFrame, proto: bytes, text: str = "text") -> DataFrame:
     """``ids, turn``: the subword ids of every text, 32 bits each, and the round that learns from it."""
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(proto)
         for batch in batches:
-            found = []
-            for part in slices(batch, 1 << 20):
+            done = 0
+            for part in slices(batch.column(0), 1 << 20):
                 ids, begins = subwords.of_texts(part)
-                found.append(pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((4 * begins).astype(np.int32)), pa.py_buffer(ids)]))
-            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
+                offsets = pa.py_buffer((ids.itemsize * begins).astype(np.int32))
+                yield pa.record_batch([pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, offsets, pa.py_buffer(ids)]),
+                                       batch.column(1).slice(done, len(part))], ["ids", "turn"])
+                done += len(part)
 
-    return docs.select(F.arrow_udf(encode, "binary")(text).alias("ids"), (F.monotonically_increasing_id() % ROUNDS).alias("turn"))
+    numbered = docs.select(text, (F.monotonically_increasing_id() % ROUNDS).alias("turn"))
+    return numbered.mapInArrow(encode, "ids binary, turn bigint")
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a column of ``encoded`` and where texts begin."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), np.concatenate(([0], np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64))) // 4
+    """All ids of a column of ``encoded`` and where texts begin, without copying the ids."""
+    begins = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 4
+    return np.frombuffer(column.buffers()[2] or b"", "<u4", count=begins[-1]), begins  # the buffer may be longer
 
 
 def followers_in_corpus(texts: DataFrame, row: np.ndarray, end_id: int) -> DataFrame:
