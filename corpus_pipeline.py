@@ -2,11 +2,18 @@
 
 Each stage takes ``(spark, docs, folder)`` and works on all documents that the stage before it
 kept. ``run`` writes every result to the shared folder and reads it again for the next stage.
+
+Stages return the columns of their documents unchanged, also those named like a score or verdict.
+NULL and empty texts have too few words, so the quality rules drop them at the latest. Repeated rows
+are judged alike, and one of them stays when near-duplicates go. Empty tables give empty results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattbook.llm.decontamination import decontaminate
 from wattbook.llm.jobs import GOOD_QUALITY, fold, table, tokenizer_file
@@ -17,15 +24,23 @@ from wattbook.llm.quality_rules import with_measures, with_quality_verdict
 from wattbook.session import stored
 
 
+def keep(docs: DataFrame, used: list[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``choose`` keeps. It sees the ``used`` columns; the others travel in one
+    column, so that no name clashes with those that an operator adds."""
+    others = [c for c in docs.columns if c not in used]
+    chosen = choose(docs.select(*used, F.struct(*others).alias("others")))
+    return chosen.select([F.col(c) if c in used else F.col("others")[c].alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the learned quality model rejects."""
     model = train(docs, table(spark, folder, "labels").where(fold("doc_id", 5) != 0))
-    return with_quality_score(docs, model).where(f"score >= {GOOD_QUALITY}").select(docs.columns)
+    return keep(docs, ["text"], lambda d: with_quality_score(d, model).where(f"score >= {GOOD_QUALITY}"))
 
 
 def keep_regular_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside their source and language."""
-    return with_quality_verdict(stored(with_measures(docs))).where("kept").select(docs.columns)
+    return keep(docs, ["text", "lang", "source"], lambda d: with_quality_verdict(stored(with_measures(d))).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
