@@ -28,11 +28,23 @@ def test_distrust_does_not_depend_on_other_linking_hosts(spark):
     assert {r.host for r in got if r.verdict == "allow"} == {"mostly-fine.com"}
 
 
+def test_trusted_hosts_count_alike_whatever_their_links(spark):
+    spam = '<a href="http://spam.net/">'
+    pages = [("http://spam.net/", None), ("http://unknown.com/", spam)]
+    for size in (1, 2, 50):
+        targets = [f"http://site{i}.of{size}.com/" for i in range(size)]
+        pages += [(f"http://hub{size}.org/", "".join(f'<a href="{t}">' for t in targets))] + [(t, spam) for t in targets]
+    rules = [Rule("block", "spam.net", "/"), Rule("allow", "org", "/")]
+    got = with_url_verdict(spark.createDataFrame(pages, "url string, html string"), rules)
+    assert {r.host for r in got.where("verdict = 'block'").collect()} == {"spam.net", "unknown.com"}
+    assert with_url_verdict(got.select("url", "html").limit(0)).count() == 0
+
+
 def test_scores_match_power_iteration(spark):
     links, seeds = [(0, 1), (0, 2), (1, 2), (2, 0), (3, 2)], [1.0, 0.0, 0.5, 0.0]
     score = list(seeds)
     for _ in range(200):
-        score = [0.15 * s + 0.85 * sum(score[a] / sum(x == a for x, _ in links) for a, b in links if b == i) for i, s in enumerate(seeds)]
+        score = [0.15 * s + 0.85 * sum(score[a] / sum(y == b for _, y in links) for a, b in links if b == i) for i, s in enumerate(seeds)]
     got = spread(spark.createDataFrame([(str(i), s) for i, s in enumerate(seeds)], "host string, seed double"),
                  spark.createDataFrame([(str(a), str(b)) for a, b in links], "source string, target string"))
     assert all(abs(r.score - score[int(r.host)]) < 1e-3 for r in got.collect())

@@ -2,9 +2,10 @@
 
 Rules decide the addresses they fit. For all others, trust flows from hosts with allowed pages
 along their links, and distrust flows back from hosts that are blocked as a whole to those that
-link to them; a host whose distrust outweighs its trust is blocked. Distrust is the mean over a host's
-own links, so it does not matter how many other hosts link to the same place. A rule that blocks only a path
-says nothing about the rest of its host.
+link to them; a host whose distrust outweighs its trust is blocked. Both are measured alike: trust is
+the mean over the hosts that link to a host, distrust the mean over those that it links to, so neither
+depends on how many other links these have. A rule that blocks only a path says nothing about the
+rest of its host.
 """
 
 from __future__ import annotations
@@ -67,18 +68,18 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return links.where("source <> target").distinct()
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-           shared_by: str = "source") -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank: ``host, score`` from ``host, seed`` over ``source, target`` links.
 
-    A host keeps ``1 - damping`` of its seed and gets ``damping`` of its neighbours' scores, each
-    shared evenly over their links. With ``shared_by="target"`` it gets the mean of its neighbours'
-    scores instead, however many others they pass them on to. Changes shrink by the damping factor every round, so the
-    rounds come to an end; each is checkpointed.
+    The score is the expected seed of the host where a random walk ends that starts at a host,
+    follows links backwards with probability ``damping`` and stops otherwise or is lost where
+    nothing links. It equals ``1 - damping`` of the host's own seed and ``damping`` of the mean score
+    of the hosts that link to it. Changes shrink by the damping factor every round, so the rounds
+    come to an end; each is checkpointed.
     """
     shared_dir(seeds.sparkSession)
-    degree = links.groupBy(shared_by).agg(F.count(F.lit(1)).alias("degree"))
-    weighted = stored(links.join(degree, shared_by))
+    degree = links.groupBy("target").agg(F.count(F.lit(1)).alias("degree"))
+    weighted = stored(links.join(degree, "target"))
     hosts = seeds.select("host", ((1 - damping) * F.col("seed")).alias("base"))
     scores, moved = hosts.withColumn("score", F.col("base")), tolerance + 1
     while moved > tolerance:
@@ -105,7 +106,7 @@ def host_verdicts(judged: DataFrame, html: str = "html") -> DataFrame:
     links = stored(links)
     trust = spread(known.select("host", F.col("allowed").alias("seed")), links)
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread(known.select("host", F.col("blocked").alias("seed")), back, shared_by="target")
+    distrust = spread(known.select("host", F.col("blocked").alias("seed")), back)
     both = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host")
     return both.withColumn("blocked", F.col("distrust") - F.col("trust") >= MAX_DISTRUST)
 
