@@ -62,3 +62,21 @@ def test_trie_counts_every_phrase():
     seen = Counter(" ".join(w[i:i + k]) for t in text for w in [p.split() for p in t.split(".")] for w in [w] for k in (2, 3, 4) for i in range(len(w) - k + 1))
     assert co.PhraseTrie(pa.array(phrases)).count(places).tolist() == [seen[p] for p in phrases]
     assert np.array_equal(co.PhraseTrie(pa.array([], pa.string())).count(places), [])
+
+
+def test_texts_are_read_once_however_many_phrases_there_are(spark):
+    rows = [(i, "to be or not to be", "en", "a", None) for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS).select("lang", "text").coalesce(1)
+    phrases = spark.createDataFrame([("en", p) for p in ("to be", "be or", "or not", "not to", "be or not")], "lang string, phrase string")
+    singles = spark.createDataFrame([("en", p) for p in ("to", "be", "or", "not")], "lang string, phrase string")
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    table = co.phrase_table(singles.unionByName(phrases))
+    got = co.phrase_counts(docs.mapInArrow(read, docs.schema), phrases, table, trie_phrases=2).collect()
+    assert {r.phrase: r.n for r in got} == {"to be": 80, "be or": 40, "or not": 40, "not to": 40, "be or not": 40}
+    assert reads.value == len(rows)

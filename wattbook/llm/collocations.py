@@ -2,10 +2,10 @@
 
 Phrases are found length by length. A phrase can only be frequent if the phrases it starts and ends
 with are, so texts are searched for such candidates alone; a fixed-size bit table of everything
-frequent so far tells the tasks which these are. Candidates that add up to the least count go into
-double-array tries of bounded size, which are broadcast one after the other. In every task numpy then
-moves the states of all text positions through the trie together, level by level, and counts the
-accepting states they reach; the sums over all tasks are the phrase counts.
+frequent so far tells the tasks which these are. The texts are then read once more, part by part: the
+frequent phrases that a part holds go into a double-array trie, numpy moves the states of all text
+positions through it together, level by level, and counts the accepting states they reach. The sums over
+all parts are the phrase counts.
 
 A double array holds a trie in two number arrays: the child of state ``s`` for symbol ``c`` is place
 ``base[s] + c`` if ``check`` names ``s`` as that place's parent. A word is a few symbols long, so that no
@@ -37,7 +37,7 @@ COVERED_PERCENT = 80
 TOP = 2000
 SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
-#: Phrases in one broadcast trie.
+#: Phrases in one trie.
 TRIE_PHRASES = 1 << 20
 SYMBOL_BITS = 8
 #: Parts in which a language's candidates are first ranked.
@@ -222,24 +222,41 @@ class PhraseTrie:
         return total
 
 
-def phrase_counts(docs: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """``lang, phrase, n`` of all ``lang, phrase``, counted with tries of at most about ``trie_phrases``."""
-    distinct = stored(phrases.select("phrase").distinct())
-    blocks, counted = max(1, math.ceil(distinct.count() / trie_phrases)), []
-    for block in range(blocks):
-        own = distinct.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block).toArrow()["phrase"].combine_chunks()
-        shared = docs.sparkSession.sparkContext.broadcast(PhraseTrie(own))
+def held_phrases(found: WordPlaces, seed: np.uint64, table: np.ndarray) -> pa.Array:
+    """The distinct phrases of two or more words in a part of the texts that ``table`` finds frequent."""
+    held, hashes = [], chained(found, seed, 1)
+    frequent = in_table(table, hashes)
+    for words in range(2, MAX_WORDS + 1):
+        # A phrase's hash goes on from that of the phrase without its last word.
+        hashes = stirred(hashes[:-1] + found.hashes[words - 1:])
+        frequent = frequent[:-1] & frequent[1:]
+        if words == 2:
+            frequent &= found.piece[1:] == found.piece[:-1]
+        frequent[frequent] = in_table(table, hashes[frequent])
+        places = np.flatnonzero(frequent)
+        _, first = np.unique(hashes[places], return_index=True)
+        held.append(phrase_texts(found.words, places[first], words))
+    return pa.concat_arrays(held)
+
+
+def phrase_counts(docs: DataFrame, phrases: DataFrame, table: np.ndarray, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
+    """``lang, phrase, n`` of all ``lang, phrase``, which ``table`` must find.
+
+    The texts are read once, however many phrases there are: every part of them is searched with tries
+    of the phrases it holds, at most ``trie_phrases`` in each."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for language, part in language_slices(batch):
-                    total = shared.value.count(word_places(part, SEPARATORS, SPACES))
-                    met = np.flatnonzero(total)
-                    yield _rows(language, shared.value.phrases.take(pa.array(met)), total[met])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, part in language_slices(batch):
+                found = word_places(part, SEPARATORS, SPACES)
+                held = held_phrases(found, language_seed(language), shared.value)
+                for start in range(0, len(held), trie_phrases):
+                    trie = PhraseTrie(held.slice(start, trie_phrases))
+                    yield _rows(language, trie.phrases, trie.count(found))
 
-        counted.append(stored(docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))))
-        shared.unpersist()
-    return reduce(DataFrame.unionByName, counted).join(phrases, ["lang", "phrase"], "left_semi")
+    counted = docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return counted.join(phrases, ["lang", "phrase"], "left_semi")
 
 
 def part(first: str, size: str) -> F.Column:
@@ -274,7 +291,7 @@ def top_collocations(docs: DataFrame, lang: str = "lang", text: str = "text", mi
     for size in range(2, MAX_WORDS + 1):
         longer.append(stored(candidates(texts, size, table, min_count)))
         table = table | phrase_table(longer[-1])
-    counted = stored(phrase_counts(texts, reduce(DataFrame.unionByName, longer), trie_phrases).withColumn("words", F.split("phrase", " ")))
+    counted = stored(phrase_counts(texts, reduce(DataFrame.unionByName, longer), table, trie_phrases).withColumn("words", F.split("phrase", " ")))
     best = scored(counted.withColumnRenamed("n", "a"), frequent.unionByName(counted.drop("words")))
 
     inner = counted.where("size(words) > 2").withColumn("size", F.explode(F.expr("sequence(2, size(words) - 1)"))).withColumn(
