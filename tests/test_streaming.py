@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from wattbook.operators.merge import StagedReadings
 from wattbook.plans import readings
 from wattbook.sources.tables import Tables
@@ -99,3 +101,18 @@ def test_an_alert_that_falls_below_the_threshold_disappears(spark, scratch):
                                   f"{scratch}/alerts", f"{scratch}/cp").awaitTermination()
     ddl = "cdscode bigint, streetaddress string, hour_start timestamp_ntz, kwh decimal(28,3)"
     assert streams.read_result(spark, f"{scratch}/alerts", ddl).count() == 0
+
+
+def test_merging_shuffles_every_reading_once(spark, scratch):
+    table, sent = StagedReadings(spark, scratch), []
+    write = type(spark.range(0)).write
+    table.merge(readings_rows(spark, BATCHES[0]), 0)
+
+    def noted(df):
+        sent.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(noted))
+        table.merge(readings_rows(spark, BATCHES[1]), 1)
+    assert [plan.count("Exchange ") for plan in sent] == [1]

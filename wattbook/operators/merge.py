@@ -9,17 +9,19 @@ replaces any partial output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattbook.operators.meters import READING_COLUMNS, STAGED_COLUMNS, distinct_readings, with_calendar
+from wattbook.functions import reading_day
+from wattbook.operators.meters import READING_COLUMNS, STAGED_COLUMNS, with_calendar
 
 TABLE_DDL = (
     "cdscode string, streetaddress string, intervalreading_starttime string, "
     "intervalreadingenergydelivered decimal(18,3), starttimedaily date, source string, batch bigint, starttimemonthly date"
 )
+#: Tasks, and so files, among which a large month of one batch is divided.
+MONTH_SHARES = 4
 
 
 class StagedReadings:
@@ -50,18 +52,11 @@ class StagedReadings:
         """Add the readings of ``batch`` that no other batch holds; returns the months touched.
 
         A delivery is known by its ``source`` (a stream or loader that numbers its own batches) and
-        ``batch_id``; merging it again gives the same table. The de-duplicated batch is persisted
-        for the few passes over it (months, anti join). New rows are brought together by month, and
-        Spark splits months that are too large for one task.
+        ``batch_id``; merging it again gives the same table. Batch and stored rows are shuffled once, by
+        month and share of the month: that brings equal readings together, and new rows arrive as they
+        are written.
         """
-        fresh = with_calendar(distinct_readings(batch)).select(
-            *READING_COLUMNS, "starttimedaily", "starttimemonthly").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._merge_distinct(fresh, batch_id, source)
-        finally:
-            fresh.unpersist()
-
-    def _merge_distinct(self, fresh: DataFrame, batch_id: int, source: str) -> list:
+        fresh = with_calendar(batch.select(*READING_COLUMNS)).drop("starttimedaily")
         months = [r[0] for r in fresh.select("starttimemonthly").distinct().collect()]
         if not months:
             return []
@@ -69,13 +64,15 @@ class StagedReadings:
         in_months = F.col("starttimemonthly").isin(known) if known else F.lit(False)
         if None in months:
             in_months = in_months | F.col("starttimemonthly").isNull()
-        existing = self.rows().where(in_months & ((F.col("source") != source) | (F.col("batch") != F.lit(batch_id)))).select(
-            *READING_COLUMNS, "starttimemonthly")
-        cond = [fresh[c].eqNullSafe(existing[c]) for c in READING_COLUMNS + ["starttimemonthly"]]
-        new = fresh.join(existing, cond, "left_anti").withColumns(
-            {"source": F.lit(source), "batch": F.lit(batch_id).cast("bigint")})
+        others = self.rows().where(in_months & ((F.col("source") != source) | (F.col("batch") != F.lit(batch_id))))
+        rows = fresh.withColumn("stored", F.lit(False)).unionByName(
+            others.select(*READING_COLUMNS, "starttimemonthly", F.lit(True).alias("stored")))
+        share = F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(MONTH_SHARES))
+        new = rows.withColumn("share", share).repartition("starttimemonthly", "share").groupBy(
+            *READING_COLUMNS, "starttimemonthly", "share").agg(F.max("stored").alias("stored")).where(~F.col("stored"))
+        new = new.withColumns({"starttimedaily": reading_day("intervalreading_starttime"), "source": F.lit(source),
+                               "batch": F.lit(batch_id).cast("bigint")})
         (new.select(*[f.name for f in StructType.fromDDL(TABLE_DDL).fields])
-         .hint("rebalance", "starttimemonthly")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source", "batch", "starttimemonthly").parquet(self.root))
         return months
