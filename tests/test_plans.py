@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wattbook.plans import energy, funding, measures, readings
+from wattbook.plans import energy, funding, learning, measures, readings
 from wattbook.sources.tables import load_tables
 
 
@@ -27,3 +27,9 @@ def test_phase_filter_reaches_the_scan(spark, data_root):
 def test_window_joins_keep_the_site_key(spark, data_root):
     text = plan_text(energy.pre_post_usage(load_tables(spark, f"{data_root}/sf0.001")))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_anomaly_scores_shuffle_readings_once(spark, data_root):
+    text = plan_text(learning.reading_anomaly_scores(load_tables(spark, f"{data_root}/sf0.001")))
+    assert text.count("Exchange ") == 1
+    assert "Join" not in text

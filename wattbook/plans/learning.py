@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions import fiscal_bounds, reading_hour
-from wattbook.operators.meters import distinct_readings, with_calendar
+from wattbook.functions import fiscal_bounds, reading_day, reading_hour
+from wattbook.operators.meters import READING_COLUMNS
 
 SMOOTHING = 1.0
 ANOMALY_Z = 4.0
@@ -106,27 +106,22 @@ def measure_category_classifier(tables) -> DataFrame:
 def reading_anomaly_scores(tables, z_limit: float = ANOMALY_Z) -> DataFrame:
     """Scores every staged reading against its meter's normal load for that hour and day kind.
 
-    The profile (count, mean, standard deviation per meter, weekday/weekend and hour) is one
-    partially aggregated pass; readings join their profile row on the full key, so a meter
-    with a very large share of the readings is spread over 48 join keys and AQE skew handling.
+    The profile is the count, mean and standard deviation per meter, weekday or weekend, and hour.
+    Readings are shuffled once, by meter, day kind and hour: repeats are found and profiles are
+    learned where they arrive, and a meter with a very large share of them is spread over 48 groups.
     ``z_score`` is NULL where the profile has fewer than ``MIN_PROFILE_READINGS`` values or no spread.
     """
-    staged = with_calendar(distinct_readings(tables["meter_readings"])).where(
-        F.col("starttimedaily").isNotNull() & F.col("intervalreadingenergydelivered").isNotNull())
-    staged = staged.select(
-        "cdscode", "streetaddress", "intervalreading_starttime",
-        F.col("intervalreadingenergydelivered").cast("double").alias("kwh"),
-        F.when(F.dayofweek("starttimedaily").isin(1, 7), "weekend").otherwise("weekday").alias("day_kind"),
-        reading_hour("intervalreading_starttime").alias("hour"),
-    ).where(F.col("hour").isNotNull())
     keys = ["cdscode", "streetaddress", "day_kind", "hour"]
-    profile = staged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("profile_readings"), F.avg("kwh").alias("expected_kwh"),
-        F.stddev_samp("kwh").alias("sd"))
-    s, p = staged.alias("s"), profile.alias("p")
-    scored = s.join(p, [F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]).select(
-        *[F.col(f"s.{k}").alias(k) for k in keys], "intervalreading_starttime", "kwh", "expected_kwh", "sd",
-        "profile_readings")
+    weekend = F.dayofweek(reading_day("intervalreading_starttime")).isin(1, 7)
+    readings = tables["meter_readings"].select(
+        *READING_COLUMNS, F.when(weekend, "weekend").when(~weekend, "weekday").alias("day_kind"),
+        reading_hour("intervalreading_starttime").alias("hour"),
+    ).where("day_kind IS NOT NULL AND hour IS NOT NULL AND intervalreadingenergydelivered IS NOT NULL")
+    staged = readings.repartition(*keys).distinct().withColumn("kwh", F.col("intervalreadingenergydelivered").cast("double"))
+    profile = Window.partitionBy(*keys)
+    scored = staged.withColumns({
+        "profile_readings": F.count(F.lit(1)).over(profile), "expected_kwh": F.avg("kwh").over(profile),
+        "sd": F.stddev_samp("kwh").over(profile)})
     z = F.when((F.col("profile_readings") >= MIN_PROFILE_READINGS) & (F.col("sd") > 0),
                (F.col("kwh") - F.col("expected_kwh")) / F.col("sd"))
     return scored.select(
