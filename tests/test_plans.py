@@ -29,6 +29,11 @@ def test_window_joins_keep_the_site_key(spark, data_root):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
+def test_readings_are_shuffled_before_they_are_compared(spark, data_root):
+    text = plan_text(energy.staged_readings(load_tables(spark, f"{data_root}/sf0.001")))
+    assert text.count("Exchange ") == 1 and "HashAggregate" not in text[text.index("Exchange "):]
+
+
 def test_anomaly_scores_shuffle_readings_once(spark, data_root):
     text = plan_text(learning.reading_anomaly_scores(load_tables(spark, f"{data_root}/sf0.001")))
     assert text.count("Exchange ") == 1
