@@ -99,3 +99,11 @@ def test_table_store_versions_and_resume(spark, scratch):
     assert store.read("t").count() == 3
     assert store.read("t", "r1").count() == 5
     assert store.committed_versions("t") == ["r1", "r2"]
+
+
+def test_written_files_hold_no_more_rows_than_asked(spark, scratch):
+    rows = spark.range(10).coalesce(1)
+    write_delimited(rows, scratch, header=True, max_rows=3)
+    back = read_delimited(spark, scratch, rows.schema)
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.id for r in back.collect()) == list(range(10))
