@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wattbook.plans import digests
 from wattbook.plans.reports import flatten_meter_reports
 from wattbook.schemas import input_schema
 from wattbook.sources.delimited import read_delimited, write_delimited, write_single_file
@@ -107,3 +108,11 @@ def test_written_files_hold_no_more_rows_than_asked(spark, scratch):
     back = read_delimited(spark, scratch, rows.schema)
     assert len(back.inputFiles()) == 4
     assert sorted(r.id for r in back.collect()) == list(range(10))
+
+
+def test_digests_are_computed_by_all_cores(spark):
+    customers = spark.createDataFrame([(i, f"name {i}") for i in range(100)], "c_custkey bigint, c_name string").coalesce(1)
+    digested = digests.digest_column({"customer": customers})
+    cores = spark.sparkContext.defaultParallelism
+    assert digested.rdd.getNumPartitions() >= cores
+    assert digests.reconcile_digests(customers, digested.withColumnRenamed("digest", "stored")).where("matches").count() == 100

@@ -26,6 +26,11 @@ def salted_digest(value: Column, salt: Column, rounds: int = ROUNDS) -> Column:
     return F.concat(folded, salt)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The same rows dealt out to all cores, since a digest costs far more than its row's size tells."""
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def key_salt(key: Column, width: int = SALT_LENGTH) -> Column:
     """A deterministic salt: the key in decimal, left-padded with zeros to ``width`` characters."""
     text = key.cast("string")

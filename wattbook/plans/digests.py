@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.digests import key_salt, salted_digest, stored_salt, with_fresh_salts
+from wattbook.functions.digests import key_salt, salted_digest, spread, stored_salt, with_fresh_salts
 
 
 def digest_column(tables, table: str = "customer", key: str = "c_custkey", column: str = "c_name") -> DataFrame:
     """Each row's key and the digest of ``column`` salted with the zero-padded key."""
-    df = tables[table]
+    df = spread(tables[table].select(key, column))
     return df.select(key, salted_digest(F.col(column), key_salt(F.col(key))).alias("digest"))
 
 
@@ -22,7 +22,7 @@ def digest_with_fresh_salts(tables, store, table: str = "customer", key: str = "
     :func:`wattbook.sources.zones.store_parquet` bound to a path, or ``DataFrame.checkpoint``),
     so that later readers never draw new salts.
     """
-    salted = with_fresh_salts(tables[table].select(key, column))
+    salted = with_fresh_salts(spread(tables[table].select(key, column)))
     digested = salted.select(key, "salt", salted_digest(F.col(column), F.col("salt")).alias("digest"))
     return store(digested)
 
@@ -33,7 +33,7 @@ def reconcile_digests(values: DataFrame, stored: DataFrame, key: str = "c_custke
 
     Keys present on both sides pair every row with every row of the same key.
     """
-    pairs = values.select(key, column).join(stored.select(key, digest), key)
+    pairs = spread(values.select(key, column).join(stored.select(key, digest), key))
     again = salted_digest(F.col(column), stored_salt(F.col(digest)))
     return pairs.select(key, (again == F.col(digest)).alias("matches"))
 
