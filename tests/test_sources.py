@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +118,12 @@ def test_digests_are_computed_by_all_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert digested.rdd.getNumPartitions() >= cores
     assert digests.reconcile_digests(customers, digested.withColumnRenamed("digest", "stored")).where("matches").count() == 100
+
+
+def test_a_named_version_may_have_other_columns(spark, scratch):
+    store, name = TableStore(spark, scratch), f"named_{uuid.uuid4().hex[:8]}"
+    for run_id, rows in (("r1", spark.range(3)), ("r2", spark.range(2).selectExpr("id", "'x' AS more"))):
+        store.write(name, rows, run_id)
+        store.name_version(name, run_id)
+        assert sorted(spark.table(name).collect()) == sorted(rows.collect())
+    assert store.read(name, "r1").count() == 3  # its files are still there

@@ -72,16 +72,21 @@ class TableStore:
         """Let the catalog table ``name`` stand for version ``run_id`` and return that version.
 
         The catalog entry moves from one complete folder to the next, so ``spark.table(name)``
-        always finds a whole table and queries that still read the old version keep its files.
+        always finds a whole table and queries that still read the old version keep its files. An
+        entry for other columns is made anew; that leaves its files alone, too.
         """
-        path = self.version_path(name, run_id)
-        if self.spark.catalog.tableExists(name):
+        path, rows = self.version_path(name, run_id), self.read(name, run_id)
+        known = self.spark.catalog.tableExists(name)
+        if known and self.spark.catalog.getTable(name).tableType == "EXTERNAL" and self.spark.table(name).dtypes != rows.dtypes:
+            self.spark.sql(f"DROP TABLE `{name}`")
+            known = False
+        if known:
             location = path.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.catalog.createTable(name, path=path, source="parquet")
-        return self.read(name, run_id)
+        return rows
 
     def size_bytes(self, name: str, run_id: str) -> int | None:
         path = self._Path(self.version_path(name, run_id))
