@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from wattbook.operators import meters
 from wattbook.operators.merge import StagedReadings
 from wattbook.plans import readings
 from wattbook.sources.tables import Tables
@@ -116,3 +117,11 @@ def test_merging_shuffles_every_reading_once(spark, scratch):
         patch.setattr(type(spark.range(0)), "write", property(noted))
         table.merge(readings_rows(spark, BATCHES[1]), 1)
     assert [plan.count("Exchange ") for plan in sent] == [1]
+
+
+def test_tasks_that_compare_readings_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(meters, "READINGS_PER_TASK", 10)
+    sent = readings_rows(spark, [("0101", "A", "07/01/2015 00:00", i) for i in range(500)] * 2)
+    found = meters.distinct_readings(sent)
+    assert found.rdd.getNumPartitions() == 100
+    assert found.count() == 500
