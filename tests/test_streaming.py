@@ -119,6 +119,17 @@ def test_merging_shuffles_every_reading_once(spark, scratch):
     assert [plan.count("Exchange ") for plan in sent] == [1]
 
 
+def test_a_large_month_is_merged_by_as_many_tasks_as_it_needs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(meters, "READINGS_PER_TASK", 10)
+    # Made up: 200 readings of one month and one without a time.
+    sent = readings_rows(spark, [("0101", "A", "07/01/2015 00:00", i) for i in range(200)] + [("0101", "A", "", 1)])
+    table = StagedReadings(spark, scratch)
+    table.merge(sent, 0)
+    assert len(table.rows().where("starttimemonthly IS NOT NULL").inputFiles()) > 10
+    table.merge(sent, 1)
+    assert sorted(table.rows().select(*sent.columns).collect(), key=str) == sorted(sent.collect(), key=str)
+
+
 def test_tasks_that_compare_readings_grow_in_number(spark, monkeypatch):
     monkeypatch.setattr(meters, "READINGS_PER_TASK", 10)
     sent = readings_rows(spark, [("0101", "A", "07/01/2015 00:00", i) for i in range(500)] * 2)

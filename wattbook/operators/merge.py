@@ -9,19 +9,36 @@ replaces any partial output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattbook.functions import reading_day
-from wattbook.operators.meters import READING_COLUMNS, STAGED_COLUMNS, with_calendar
+from wattbook.operators.meters import READING_COLUMNS, STAGED_COLUMNS, task_count, with_calendar
 
 TABLE_DDL = (
     "cdscode string, streetaddress string, intervalreading_starttime string, "
     "intervalreadingenergydelivered decimal(18,3), starttimedaily date, source string, batch bigint, starttimemonthly date"
 )
-#: Tasks, and so files, among which a large month of one batch is divided.
-MONTH_SHARES = 4
+
+
+def _task_numbers(sizes: dict) -> tuple[int, Column]:
+    """How many tasks a merge takes, and each reading's own; ``sizes`` has the readings of each month.
+
+    Every task gets one month or, if that is large, a share of it.
+    """
+    spans, tasks = {}, 0
+    for month, size in sizes.items():
+        spans[month] = (tasks, task_count(size))
+        tasks += task_count(size)
+
+    def of_month(part: int) -> Column:
+        known = [F.lit(x) for month, span in spans.items() if month is not None for x in (month, span[part])]
+        undated = F.lit(spans.get(None, (0, 1))[part])
+        return F.coalesce(F.create_map(*known)[F.col("starttimemonthly")], undated) if known else undated
+
+    share = F.pmod(F.xxhash64(*READING_COLUMNS), of_month(1))
+    return tasks, (of_month(0) + share).cast("int")
 
 
 class StagedReadings:
@@ -54,10 +71,11 @@ class StagedReadings:
         A delivery is known by its ``source`` (a stream or loader that numbers its own batches) and
         ``batch_id``; merging it again gives the same table. Batch and stored rows are shuffled once, by
         month and share of the month: that brings equal readings together, and new rows arrive as they
-        are written.
+        are written. The more readings a month has, the more shares, so that no task outgrows its memory.
         """
         fresh = with_calendar(batch.select(*READING_COLUMNS)).drop("starttimedaily")
-        months = [r[0] for r in fresh.select("starttimemonthly").distinct().collect()]
+        sizes = dict(fresh.groupBy("starttimemonthly").count().collect())
+        months = list(sizes)
         if not months:
             return []
         known = [m for m in months if m is not None]
@@ -67,9 +85,11 @@ class StagedReadings:
         others = self.rows().where(in_months & ((F.col("source") != source) | (F.col("batch") != F.lit(batch_id))))
         rows = fresh.withColumn("stored", F.lit(False)).unionByName(
             others.select(*READING_COLUMNS, "starttimemonthly", F.lit(True).alias("stored")))
-        share = F.pmod(F.xxhash64(*READING_COLUMNS), F.lit(MONTH_SHARES))
-        new = rows.withColumn("share", share).repartition("starttimemonthly", "share").groupBy(
-            *READING_COLUMNS, "starttimemonthly", "share").agg(F.max("stored").alias("stored")).where(~F.col("stored"))
+        for month, stored in others.groupBy("starttimemonthly").count().collect():
+            sizes[month] += stored
+        tasks, task = _task_numbers(sizes)
+        new = rows.withColumn("task", task).repartitionById(tasks, F.col("task")).groupBy(
+            *READING_COLUMNS, "starttimemonthly", "task").agg(F.max("stored").alias("stored")).where(~F.col("stored"))
         new = new.withColumns({"starttimedaily": reading_day("intervalreading_starttime"), "source": F.lit(source),
                                "batch": F.lit(batch_id).cast("bigint")})
         (new.select(*[f.name for f in StructType.fromDDL(TABLE_DDL).fields])
