@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import corpus, frame, sentence
 from wattbook.llm import language_model as lm
 from wattbook.llm.jobs import tokenizer_file
-from wattbook.llm.quality_model import train, with_quality_score
+from wattbook.llm.quality_model import fit, train, with_quality_score
 
 
 def test_quality_on_unseen_texts(spark):
@@ -30,6 +31,21 @@ def test_quality_on_unseen_texts(spark):
     assert {r.score for r in with_quality_score(docs, train(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_scoring_more_texts_takes_no_more_memory():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(f"w{k}" for k in rng.integers(0, 10**6, 300)) for _ in range(4000)])
+    model = fit(texts[:40], [0, 1] * 20, epochs=1)
+
+    def peak(n: int) -> int:
+        tracemalloc.start()
+        assert len(model.score(texts[:n])) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(4000) < 1.5 * peak(500)
+
+
 def test_word_model_and_scores(spark):
     rows = corpus()
     file = tokenizer_file("piece_bpe_32k.model")

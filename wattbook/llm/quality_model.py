@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.llm.words import split_words
+from wattbook.llm.words import slices, split_words
 
 #: Most labelled texts that a model is fitted on.
 MAX_TRAINING_TEXTS = 3_000
@@ -28,6 +28,8 @@ HIDDEN = 32
 MIN_SEEN = 5
 #: Words whose vectors are pooled at a time.
 CHUNK_WORDS = 1 << 17
+#: Bytes of text that are scored at a time; this takes some thirty times as much memory.
+SCORED_BYTES = 1 << 20
 SEED = 7
 
 
@@ -138,8 +140,10 @@ class QualityModel:
         return (hidden @ w2 + b2)[:, 0]
 
     def score(self, texts: pa.Array) -> np.ndarray:
+        """Probabilities of good quality. The memory needed follows from ``SCORED_BYTES``, not from the number of texts."""
+        parts = [self.logits(pooled(part, self.vectors)) for part in slices(texts, SCORED_BYTES)]
         with np.errstate(over="ignore"):
-            return 1 / (1 + np.exp(-self.logits(pooled(texts, self.vectors)).astype(np.float64) / self.temperature))
+            return 1 / (1 + np.exp(-np.concatenate(parts or [np.zeros(0)]).astype(np.float64) / self.temperature))
 
 
 def fit(texts: pa.Array, labels: list[int], epochs: int = 60, rate: float = 3e-3) -> QualityModel:
@@ -202,5 +206,6 @@ def with_quality_score(docs: DataFrame, model: QualityModel, text: str = "text")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array(shared.value.score(batch), pa.float64())
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn("score", F.arrow_udf(score, "double")(text))
